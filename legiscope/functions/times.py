@@ -30,7 +30,7 @@ def parse_log_time(col: Column | str) -> Column:
 
 def parse_date(col: Column | str, fmt: str) -> Column:
     """Text in ``fmt`` as a date; NULL when empty or not a real date."""
-    return F.try_to_date(_c(col), F.lit(fmt))
+    return F.try_to_date(_c(col), fmt)
 
 
 def utc_day(col: Column | str) -> Column:
