@@ -178,7 +178,7 @@ SELECT politician_no, count(DISTINCT bill_no)::BIGINT AS bills FROM sponsor_hits
 """
 
 
-class _Bills:
+class BillPipeline:
     """The bill pipeline's intermediate frames for one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -217,12 +217,12 @@ class _Bills:
 
 def conform_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed bill record as typed bill columns."""
-    return _Bills(spark, tables_dir).conformed()
+    return BillPipeline(spark, tables_dir).conformed()
 
 
 def union_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per bill; the processed record wins, then the latest landing."""
-    return _Bills(spark, tables_dir).union()
+    return BillPipeline(spark, tables_dir).union()
 
 
 def extract_sponsor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,18 +233,18 @@ def extract_sponsor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_sponsors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills attributed by the unique member name in their proposer text."""
-    return _Bills(spark, tables_dir).resolved().select(*ops.SPONSOR_COLUMNS)
+    return BillPipeline(spark, tables_dir).resolved().select(*ops.SPONSOR_COLUMNS)
 
 
 def apply_sponsor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name-based attribution overwritten by the latest search link of each bill."""
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     return ops.apply_sponsor_links(b.resolved(), b.sponsor_hits).select(*ops.SPONSOR_COLUMNS)
 
 
 def resolve_homonym_sponsors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name-based attribution repaired by the links of members sharing a name."""
-    return _Bills(spark, tables_dir).sponsored().select(*ops.SPONSOR_COLUMNS)
+    return BillPipeline(spark, tables_dir).sponsored().select(*ops.SPONSOR_COLUMNS)
 
 
 def land_bill_detail_pages(spark: SparkSession, tables_dir: str, item_store: str | None = None,
@@ -255,7 +255,7 @@ def land_bill_detail_pages(spark: SparkSession, tables_dir: str, item_store: str
     rewritten) and malformed pages are written with their reason.  Returns
     the items parsed in this run.
     """
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     out = out_dir or job_dir(spark, "land_bill_detail_pages")
     store = item_store or f"{shared_dir(spark)}/legiscope/raw/bill_items"
     parsed = b.parsed_pages()
@@ -275,7 +275,7 @@ def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_bill_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bill's summary from the latest landed bill-detail item."""
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     return ops.attach_summaries(b.union().select("bill_no"), b.summaries())
 
 
@@ -287,7 +287,7 @@ def curate_bills(spark: SparkSession, tables_dir: str, table_root: str | None =
     bill document store and writes the constraint report; returns the rows
     read back from the snapshot.
     """
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     root = shared_dir(spark) + "/legiscope"
     snapshot = write_snapshot(b.curated(), table_root or f"{root}/tables/bill")
     curated = spark.read.parquet(snapshot)
@@ -299,23 +299,23 @@ def curate_bills(spark: SparkSession, tables_dir: str, table_root: str | None =
 
 def bill_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills that would break the bill table's key or length limits."""
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     return quality.bill_violations(b.conformed(), b.curated())
 
 
 def attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills with and without an attributed member."""
-    return ops.attribution_coverage(_Bills(spark, tables_dir).sponsored())
+    return ops.attribution_coverage(BillPipeline(spark, tables_dir).sponsored())
 
 
 def unresolved_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member-led bills still without an attributed member."""
-    return ops.unresolved(_Bills(spark, tables_dir).sponsored())
+    return ops.unresolved(BillPipeline(spark, tables_dir).sponsored())
 
 
 def preview_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five unresolved member-led bills by bill number."""
-    return ops.first_by_bill_no(ops.unresolved(_Bills(spark, tables_dir).sponsored()), 5)
+    return ops.first_by_bill_no(ops.unresolved(BillPipeline(spark, tables_dir).sponsored()), 5)
 
 
 def bills_per_member(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,21 +338,21 @@ def bill_landing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def committee_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills per committee and outcome."""
-    return ops.committee_outcomes(_Bills(spark, tables_dir).union())
+    return ops.committee_outcomes(BillPipeline(spark, tables_dir).union())
 
 
 def committee_processing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from proposal to processing per committee."""
-    return ops.committee_processing_days(_Bills(spark, tables_dir).union())
+    return ops.committee_processing_days(BillPipeline(spark, tables_dir).union())
 
 
 def member_bill_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member: bills led, processed, passed and pass rate."""
-    return ops.member_bill_activity(_Bills(spark, tables_dir).sponsored())
+    return ops.member_bill_activity(BillPipeline(spark, tables_dir).sponsored())
 
 
 def monthly_bills_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills per proposal month and sponsoring member's party."""
-    b = _Bills(spark, tables_dir)
+    b = BillPipeline(spark, tables_dir)
     members = curate_member_rows(b.member_info, b.member_detail)
     return ops.monthly_bills_by_party(b.sponsored(), members)
