@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legiscope.operators import bills as ops
 from legiscope.operators import quality
+from legiscope.operators import upserts
 from legiscope.operators.members import curate_members as curate_member_rows
 from legiscope.session import configure, job_dir, shared_dir
 from legiscope.sources import xml_pages
-from legiscope.sources.sinks import append_documents, write_parquet, write_snapshot
+from legiscope.sources.sinks import (append_documents, path_exists, read_latest, write_parquet,
+                                    write_snapshot)
 from legiscope.sources.tables import read_table
 
 # DuckDB reference SQL.  BILLS_SQL is the common prefix: conformed records,
@@ -356,3 +358,35 @@ def monthly_bills_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = BillPipeline(spark, tables_dir)
     members = curate_member_rows(b.member_info, b.member_detail)
     return ops.monthly_bills_by_party(b.sponsored(), members)
+
+
+def upsert_bills(spark: SparkSession, store_root: str, bill_docs: DataFrame, bill_pages: DataFrame,
+                 sponsor_hits: DataFrame, member_info: DataFrame) -> DataFrame:
+    """Merge newly landed bill records, pages and links into the stored bill table.
+
+    ``store_root`` holds the append-only raw stores (records, page registry,
+    items, links), the versioned bill-state snapshots and the bill table
+    snapshots.  Reads the newest complete state, writes a new state version
+    and a new bill table version (never the one being read) and returns the
+    new bill table.
+    """
+    configure(spark)
+    root = store_root.rstrip("/")
+    registry = spark.read.parquet(f"{root}/raw/pages") if path_exists(spark, f"{root}/raw/pages") else None
+    pages = upserts.unseen_pages(bill_pages, registry).persist()
+    try:
+        parsed = xml_pages.parse_pages(pages)
+        items = xml_pages.page_items(parsed)
+        links = ops.homonym_links(sponsor_hits, member_info)
+        bill_docs.write.mode("append").parquet(f"{root}/raw/bill_docs")
+        sponsor_hits.write.mode("append").parquet(f"{root}/raw/sponsor_hits")
+        items.write.mode("append").parquet(f"{root}/raw/bill_items")
+        fresh = upserts.new_state(bill_docs, items, links)
+        stored = read_latest(spark, f"{root}/state", upserts.STATE_SCHEMA)
+        state_path = write_snapshot(upserts.merge_state(stored, fresh), f"{root}/state")
+        pages.select("request_id", "page_no", "page_id").write.mode("append").parquet(f"{root}/raw/pages")
+    finally:
+        pages.unpersist()
+    state = spark.read.schema(upserts.STATE_SCHEMA).parquet(state_path)
+    table = write_snapshot(upserts.bill_table(state, member_info), f"{root}/tables/bill")
+    return spark.read.parquet(table)

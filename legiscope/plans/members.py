@@ -9,7 +9,8 @@ from legiscope.functions import percent_encode
 from legiscope.operators import members as ops
 from legiscope.operators import quality
 from legiscope.session import configure, job_dir, shared_dir
-from legiscope.sources.sinks import append_documents, write_parquet, write_snapshot
+from legiscope.sources.sinks import (append_documents, read_latest, write_parquet,
+                                    write_snapshot)
 from legiscope.sources.tables import read_table
 
 # Fixed part of the bills-by-sponsor search request (ordinal range of the
@@ -92,6 +93,15 @@ dups AS (
 SELECT * FROM dups UNION ALL SELECT * FROM nulls UNION ALL SELECT * FROM lens
 """
 
+SPONSOR_SEARCH_REQUESTS_SQL = MEMBERS_SQL + r"""
+SELECT deptcd::BIGINT AS politician_no, regexp_replace(empnm, '^\s+|\s+$', '', 'g') AS mem_name,
+       hjnm AS hj_nm,
+       'ord=A01&start_ord=20&end_ord=20&gbn=dae_num_name&mem_name_check=G01&proposer_kind_cd=F01&mem_name='
+         || url_encode(regexp_replace(empnm, '^\s+|\s+$', '', 'g')) || '&hj_nm=' || url_encode(hjnm) AS query,
+       100 AS page_size
+FROM mi
+"""
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
@@ -169,3 +179,26 @@ def sponsor_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.lit("&hj_nm="), percent_encode("hj_nm"))
     return current.select("politician_no", "mem_name", "hj_nm", query.alias("query"),
                           F.lit(SPONSOR_SEARCH_PAGE_SIZE).cast("int").alias("page_size"))
+
+
+def upsert_members(spark: SparkSession, store_root: str, member_info: DataFrame,
+                   member_detail: DataFrame) -> DataFrame:
+    """Merge newly landed list and detail records into the stored member table.
+
+    New records are appended to the raw stores under ``store_root``
+    (append-only); the member table is rebuilt from all landed records, so
+    the newest list record and the newest detail win whatever the split
+    between runs.  Members of the previous snapshot that the rebuild lacks
+    stay.  The member list is small (one row per member), so the rebuild is
+    cheap at any log volume.  Writes a new table version and returns it.
+    """
+    configure(spark)
+    root = store_root.rstrip("/")
+    previous = read_latest(spark, f"{root}/tables/member", ops.MEMBER_SCHEMA)
+    member_info.write.mode("append").parquet(f"{root}/raw/member_info")
+    member_detail.write.mode("append").parquet(f"{root}/raw/member_detail")
+    rebuilt = ops.curate_members(spark.read.parquet(f"{root}/raw/member_info").dropDuplicates(["ingest_seq"]),
+                                 spark.read.parquet(f"{root}/raw/member_detail").dropDuplicates(["ingest_seq"]))
+    if previous is not None:
+        rebuilt = rebuilt.unionByName(previous.join(rebuilt.select("politician_no"), "politician_no", "left_anti"))
+    return spark.read.parquet(write_snapshot(rebuilt, f"{root}/tables/member"))
