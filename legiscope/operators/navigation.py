@@ -157,44 +157,65 @@ def merge_counts(stored: DataFrame, delta: DataFrame, admit_new: bool = True) ->
     )
 
 
-def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank over the weighted transition graph (self-pairs included).
 
     rank(v) = (1-d)/N + d * (sum_a rank(a) * w(a,v)/out(a) + sum_sinks rank(s)/N).
-    Power iteration on DataFrames: the edge list is partitioned by source
-    once; each step joins ranks to edges and sums by target.  Every step is
-    checkpointed to the shared folder, which cuts the lineage, and the loop
-    stops when the largest change falls below ``tol``.  Only two scalars per
-    step (sink mass, largest change) reach the driver.
+    Power iteration on DataFrames with one extra, virtual node: every sink
+    passes its whole rank to it and it passes d/N of its rank to every
+    node on the next step.  A step is then one join of ranks to edges and
+    one sum by target -- no global scalar and no driver round trip -- and
+    it has the PageRank vector as its fixed point.  Edges are partitioned
+    by source once and kept; every ``check_every`` steps the ranks are
+    checkpointed to the shared folder (cutting the lineage) and compared
+    with the previous checkpoint, and the loop stops once the largest
+    relative change is below ``tol``.
     """
     spark = counts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = counts.select("src", "dst", F.col("cnt").cast("double").alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    probs = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-             .repartition("src").checkpoint())
     nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
+             .union(edges.select(F.col("dst").alias("node"))).distinct()).persist()
     n = nodes.count()
     if n == 0:
+        nodes.unpersist()
         return spark.createDataFrame([], "member string, rank double")
-    sources = out_w.select(F.col("src").alias("node"), F.lit(False).alias("sink"))
-    node_flags = (nodes.join(sources, "node", "left")
-                  .select("node", F.coalesce("sink", F.lit(True)).alias("sink")).checkpoint())
-    rank = node_flags.select("node", "sink", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iter):
-        sink_mass = rank.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (probs.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        teleport = (1.0 - damping) / n + damping * sink_mass / n
-        new_rank = (node_flags.join(contrib, node_flags["node"] == contrib["dst"], "left")
-                    .select("node", "sink",
-                            (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
-                    .checkpoint())
-        change = (new_rank.alias("a").join(rank.alias("b"), "node")
-                  .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-        rank = new_rank
+    real, virtual = F.lit(False), F.lit(True)
+    hub = F.lit("")
+    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti")
+    graph = (edges.join(out_w, "src")
+             .select("src", real.alias("src_v"), "dst", real.alias("dst_v"),
+                     (F.col("w") / F.col("out_w") * damping).alias("p"))
+             .unionByName(sinks.select(F.col("node").alias("src"), real.alias("src_v"), hub.alias("dst"),
+                                       virtual.alias("dst_v"), F.lit(1.0).alias("p")))
+             .unionByName(nodes.select(hub.alias("src"), virtual.alias("src_v"), F.col("node").alias("dst"),
+                                       real.alias("dst_v"), F.lit(damping / n).alias("p")))
+             .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"), hub.alias("dst"),
+                                                virtual.alias("dst_v"), F.lit(0.0).alias("p")))
+             .repartition(parts, "src", "src_v").persist())
+    teleport = (1.0 - damping) / n
+    rank = (nodes.select(F.col("node").alias("src"), real.alias("src_v"), F.lit(1.0 / n).alias("rank"))
+            .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"),
+                                                F.lit(0.0).alias("rank")))
+            .checkpoint())
+    for step in range(1, max_iter + 1):
+        summed = (graph.join(rank, ["src", "src_v"])
+                  .groupBy("dst", "dst_v").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+        stepped = summed.select(F.col("dst").alias("src"), F.col("dst_v").alias("src_v"),
+                                (F.col("c") + F.when(F.col("dst_v"), 0.0).otherwise(teleport)).alias("rank"))
+        if step % check_every:
+            rank = stepped
+            continue
+        previous = rank if step == check_every else checkpointed
+        checkpointed = stepped.persist()
+        checkpointed = checkpointed.checkpoint()
+        change = (checkpointed.where(~F.col("src_v")).alias("a").join(previous.alias("b"), ["src", "src_v"])
+                  .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).first()[0])
+        rank = checkpointed
         if change is None or change < tol:
             break
-    return rank.select(F.col("node").alias("member"), "rank")
+    graph.unpersist()
+    nodes.unpersist()
+    return rank.where(~F.col("src_v")).select(F.col("src").alias("member"), "rank")
