@@ -82,12 +82,13 @@ def stream_access_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return handler.rejects(spark).select("log_file", "line", "reject_reason")
 
 
-def stream_dedup_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedup_views(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The view stream with redeliveries removed, written to a Parquet sink."""
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_dedup_views")
-    query = (sv.dedup_views(sv.read_view_stream(spark, tables_dir))
+    query = (sv.dedup_views(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
              .writeStream.format("parquet").option("path", f"{out}/views")
              .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
              .trigger(availableNow=True).start())
@@ -95,28 +96,30 @@ def stream_dedup_views(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.read.schema(sv.VIEW_SCHEMA).parquet(f"{out}/views")
 
 
-def stream_hourly_member_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_hourly_member_views(spark: SparkSession, tables_dir: str, root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Views per member and UTC hour of event time, late views included."""
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_hourly_member_views")
     handler = sv.KeyedSnapshots(f"{out}/counts", ["hour_start", "member_name"], "views",
                                 "hour_start timestamp, member_name string, views bigint")
-    query = (sv.hourly_member_counts(sv.read_view_stream(spark, tables_dir))
+    query = (sv.hourly_member_counts(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
              .writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return handler.latest(spark)
 
 
-def stream_related_members_from_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_related_members_from_views(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each member's top five next members, maintained from the view stream."""
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_related_members_from_views")
     handler = sv.KeyedSnapshots(f"{out}/pair_counts", ["src", "dst"], "cnt",
                                 "src string, dst string, cnt bigint", additive=True)
-    changes = sv.visit_pair_stream(sv.read_view_stream(spark, tables_dir))
+    changes = sv.visit_pair_stream(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     query = (changes.select("src", "dst", F.col("delta").alias("cnt"))
              .writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
