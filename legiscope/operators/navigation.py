@@ -157,7 +157,7 @@ def merge_counts(stored: DataFrame, delta: DataFrame, admit_new: bool = True) ->
     )
 
 
-def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank over the weighted transition graph (self-pairs included).
 
@@ -218,4 +218,8 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-9,
             break
     graph.unpersist()
     nodes.unpersist()
-    return rank.where(~F.col("src_v")).select(F.col("src").alias("member"), "rank")
+    # The fixed point sums to one; scale the last iterate onto that simplex.
+    real_ranks = rank.where(~F.col("src_v"))
+    total = F.broadcast(real_ranks.agg(F.sum("rank").alias("total")).withColumn("_k", F.lit(0)))
+    return (real_ranks.withColumn("_k", F.lit(0)).join(total, "_k")
+            .select(F.col("src").alias("member"), (F.col("rank") / F.col("total")).alias("rank")))
