@@ -14,9 +14,20 @@ from legiscope.functions import utc_day, whole_seconds_between
 VIEW_COLUMNS = ["view_id", "view_time", "arrived_at", "user_id", "session_id", "member_name"]
 
 
-def distinct_views(views: DataFrame) -> DataFrame:
-    """Rows equal in every column count once."""
-    return views.dropDuplicates()
+def distinct_views(views: DataFrame, columns=None, partition_by=None) -> DataFrame:
+    """Rows equal in every column count once.
+
+    ``columns`` projects first (they must include ``view_id``: rows sharing
+    a view id are redelivered copies, so deduplicating the projection is
+    the same as deduplicating whole rows, and the scan reads only what is
+    used).  ``partition_by`` hash-partitions on the visit or visitor key
+    before deduplicating; the later window or aggregate on that key then
+    needs no second shuffle.
+    """
+    kept = views.select(*columns) if columns else views
+    if partition_by:
+        kept = kept.repartition(*partition_by)
+    return kept.dropDuplicates()
 
 
 def derive_transitions(views: DataFrame) -> DataFrame:
@@ -29,7 +40,9 @@ def derive_transitions(views: DataFrame) -> DataFrame:
     """
     kept = distinct_views(views.where(F.col("user_id").isNotNull()
                                       & F.col("session_id").isNotNull()
-                                      & F.col("member_name").isNotNull()))
+                                      & F.col("member_name").isNotNull()),
+                          ["view_id", "view_time", "user_id", "session_id", "member_name"],
+                          ["user_id", "session_id"])
     w = Window.partitionBy("user_id", "session_id").orderBy("view_time", "view_id")
     return (kept.withColumn("src", F.lag("member_name").over(w))
             .where(F.col("src").isNotNull())
@@ -41,7 +54,9 @@ def session_summary(views: DataFrame) -> DataFrame:
     """One row per logged visit: views, distinct members, first/last view, length."""
     kept = distinct_views(views.where(F.col("user_id").isNotNull()
                                       & F.col("session_id").isNotNull()
-                                      & F.col("member_name").isNotNull()))
+                                      & F.col("member_name").isNotNull()),
+                          ["view_id", "view_time", "user_id", "session_id", "member_name"],
+                          ["user_id", "session_id"])
     return (kept.groupBy("user_id", "session_id")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.count_distinct("member_name").alias("members"),
@@ -57,7 +72,8 @@ def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     continues the visit.  One sort per user gives ``visit_no`` (running
     count of visit starts) and ``visit_start`` (last start seen so far).
     """
-    kept = distinct_views(views.where(F.col("user_id").isNotNull()))
+    kept = distinct_views(views.where(F.col("user_id").isNotNull()),
+                          ["view_id", "view_time", "user_id"], ["user_id"])
     order = Window.partitionBy("user_id").orderBy("view_time", "view_id")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap_micros = gap_minutes * 60 * 1_000_000
@@ -74,7 +90,8 @@ def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def member_daily_views(views: DataFrame) -> DataFrame:
     """Views and distinct visitors per UTC day and member."""
-    kept = distinct_views(views.where(F.col("member_name").isNotNull()))
+    kept = distinct_views(views.where(F.col("member_name").isNotNull()),
+                          ["view_id", "view_time", "user_id", "member_name"])
     return (kept.groupBy(utc_day("view_time").alias("day"), "member_name")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.count_distinct("user_id").alias("visitors")))
