@@ -61,6 +61,26 @@ def rejected_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
             .select("log_file", F.col(line_col).alias("line"), "reject_reason"))
 
 
+def fold_labels(transitions: DataFrame, columns=("src", "dst")) -> DataFrame:
+    """Member labels in Unicode NFC, so a name written with a compatibility
+    ideograph (U+F9C7) and with its canonical form (U+5289) is one member.
+
+    Labels repeat across lines, so only the distinct labels go through the
+    vectorised UDF; the folded form is joined back on the label.
+    """
+    from legiscope.operators.members import nfc
+    labels = None
+    for c in columns:
+        part = transitions.select(F.col(c).alias("label"))
+        labels = part if labels is None else labels.union(part)
+    forms = labels.distinct().select("label", nfc("label").alias("folded"))
+    out = transitions
+    for c in columns:
+        f = forms.select(F.col("label").alias(c), F.col("folded").alias(f"_{c}_nfc"))
+        out = out.join(f, c, "left").withColumn(c, F.col(f"_{c}_nfc")).drop(f"_{c}_nfc")
+    return out
+
+
 def transition_counts(transitions: DataFrame) -> DataFrame:
     """Number of transitions per ordered ``(src, dst)``; repeats and self-pairs count.
 

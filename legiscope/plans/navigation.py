@@ -97,6 +97,14 @@ stored AS (
   GROUP BY 1, 2)
 """
 
+RELATED_MEMBERS_NORMALIZED_SQL = PARSED_LOG_SQL + """
+, folded AS (SELECT nfc_normalize(src) AS src, nfc_normalize(dst) AS dst, count(*)::BIGINT AS cnt
+             FROM valid GROUP BY 1, 2)
+SELECT src, dst, cnt, rnk::INT AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY cnt DESC, dst) AS rnk FROM folded)
+WHERE rnk <= 5
+"""
+
 IMPORT_STORED_COUNTS_SQL = STORED_COUNTS_SQL + """
 SELECT src, dst, cnt FROM stored
 """
@@ -167,6 +175,16 @@ def related_members_batch(spark: SparkSession, tables_dir: str, out_dir: str | N
     return nav.top_next(counts, 5)
 
 
+def related_members_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's five most frequent next members, labels folded to NFC.
+
+    The same member written with a compatibility ideograph and with its
+    canonical character counts as one member on both sides of a pair.
+    """
+    valid = nav.valid_transitions(_parsed_log(spark, tables_dir))
+    return nav.top_next(nav.transition_counts(nav.fold_labels(valid.select("src", "dst"))), 5)
+
+
 def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file, valid lines timed more than an hour before the file's hour."""
     valid = nav.valid_transitions(_parsed_log(spark, tables_dir))

@@ -10,6 +10,7 @@ from legiscope.operators import bills as ops
 from legiscope.operators import members as member_ops
 from legiscope.plans import bills as jobs
 from legiscope.plans import members as member_jobs
+from legiscope.plans import scorecard
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -30,6 +31,7 @@ CASES = [
     (jobs.sponsor_link_conflicts, jobs.SPONSOR_LINK_CONFLICTS_SQL),
     (jobs.bills_per_member, jobs.BILLS_PER_MEMBER_SQL),
     (member_jobs.curate_members, member_jobs.CURATE_MEMBERS_SQL),
+    (scorecard.member_scorecard, scorecard.MEMBER_SCORECARD_SQL),
     (member_jobs.join_member_details, member_jobs.JOIN_MEMBER_DETAILS_SQL),
     (member_jobs.find_homonyms, member_jobs.FIND_HOMONYMS_SQL),
     (member_jobs.members_named, member_jobs.MEMBERS_NAMED_SQL),

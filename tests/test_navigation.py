@@ -1,5 +1,7 @@
 """Navigation and page-view jobs against DuckDB, plus small hand-made cases."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ CASES = [
     (jobs.import_stored_counts, jobs.IMPORT_STORED_COUNTS_SQL),
     (jobs.merge_transition_counts, jobs.MERGE_TRANSITION_COUNTS_SQL),
     (jobs.merge_transition_counts_existing, jobs.MERGE_TRANSITION_COUNTS_EXISTING_SQL),
+    (jobs.related_members_normalized, jobs.RELATED_MEMBERS_NORMALIZED_SQL),
     (view_jobs.derive_transitions, view_jobs.DERIVE_TRANSITIONS_SQL),
     (view_jobs.related_members_from_views, view_jobs.RELATED_MEMBERS_FROM_VIEWS_SQL),
     (view_jobs.session_summary, view_jobs.SESSION_SUMMARY_SQL),
@@ -104,3 +107,23 @@ def test_pagerank_fixed_point(spark):
     for n in nodes:
         assert ranks[n] == pytest.approx(r[n], rel=1e-6)
     assert sum(ranks.values()) == pytest.approx(1.0, rel=1e-9)
+
+
+def test_approx_distinct_visitors_within_error(spark, sf001):
+    exact = duck(sf001, "SELECT member_name, count(DISTINCT user_id) AS n FROM page_views "
+                        "WHERE member_name IS NOT NULL GROUP BY member_name")
+    exact = dict(zip(exact["member_name"], exact["n"]))
+    approx = {r.member_name: r.visitors for r in view_jobs.approx_distinct_visitors(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for member, n in exact.items():
+        bound = 0.05 if n >= 1000 else 0.10
+        assert abs(approx[member] - n) <= bound * max(n, 1)
+
+
+def test_visit_length_quantiles_within_rank_error(spark, sf001):
+    durations = sorted(duck(sf001, view_jobs.SESSION_SUMMARY_SQL)["duration_s"].tolist())
+    n = len(durations)
+    for row in view_jobs.approx_visit_length_quantiles(spark, sf001).collect():
+        target = math.ceil(row.q * n)
+        ranks = [i + 1 for i, v in enumerate(durations) if v == row.duration_s]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
