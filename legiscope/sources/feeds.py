@@ -123,3 +123,84 @@ def response_total(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     schema = "body struct<totalcount string>"
     doc = F.from_xml(body_col, schema, {"mode": "PERMISSIVE"})
     return bodies.withColumn("total", F.trim(doc["body"]["totalcount"]).try_cast("bigint"))
+
+
+class RecordedFilesTransport:
+    """Responses recorded earlier as files: ``<folder>/<operation>/page-<pageNo>.xml``.
+
+    Re-reads a landed raw archive through the same code path as the live
+    API; a page without a file answers 404.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def get(self, operation: str, query: str) -> tuple[int, str | None]:
+        params = dict(urllib.parse.parse_qsl(query))
+        path = f"{self.folder}/{operation}/page-{params.get('pageNo', '1')}.xml"
+        try:
+            with open(path, encoding="utf-8") as f:
+                return 200, f.read()
+        except FileNotFoundError:
+            return 404, None
+
+
+def _transport_from_options(options: dict):
+    if options.get("recorded_folder"):
+        return RecordedFilesTransport(options["recorded_folder"])
+    return HttpTransport(options["base_url"], options.get("service_key"),
+                         float(options.get("timeout", "30")), int(options.get("retries", "3")))
+
+
+try:
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    class PageRange(InputPartition):
+        def __init__(self, first: int, last: int):
+            self.first = first
+            self.last = last
+
+    class FeedReader(DataSourceReader):
+        def __init__(self, options: dict, schema):
+            self.options = options
+            self.schema = schema
+
+        def partitions(self):
+            pages = int(self.options["pages"])
+            per_task = int(self.options.get("pages_per_partition", "10"))
+            return [PageRange(p, min(pages, p + per_task - 1)) for p in range(1, pages + 1, per_task)]
+
+        def read(self, partition):
+            transport = _transport_from_options(self.options)
+            size = self.options.get("page_size", "100")
+            for page in range(partition.first, partition.last + 1):
+                query = f"{self.options.get('query', '')}&pageNo={page}&numOfRows={size}".lstrip("&")
+                status, body = transport.get(self.options["operation"], query)
+                yield (self.options.get("request_id", self.options["operation"]), page, query,
+                       dt.datetime.now(dt.timezone.utc), status, body)
+
+    class FeedDataSource(DataSource):
+        """``spark.read.format("legiscope_feed")``: every page of one paged request.
+
+        Options: ``base_url``, ``operation``, ``query``, ``pages``,
+        ``page_size``, optional ``service_key``, ``request_id``,
+        ``pages_per_partition``; ``recorded_folder`` replays responses
+        recorded as files instead of calling ``base_url``.  One partition per run of pages, so the
+        pages are fetched in parallel by the executors.
+        """
+
+        @classmethod
+        def name(cls):
+            return "legiscope_feed"
+
+        def schema(self):
+            return PAGE_SCHEMA
+
+        def reader(self, schema):
+            return FeedReader(self.options, schema)
+
+    def register_feed_source(spark) -> None:
+        spark.dataSource.register(FeedDataSource)
+except ImportError:
+    def register_feed_source(spark) -> None:
+        raise RuntimeError("this Spark version has no Python data source API")
