@@ -19,7 +19,7 @@ from legiscope.sources.sinks import (append_documents, path_exists, read_latest,
                                     write_snapshot)
 from legiscope.sources.tables import read_table
 
-# DuckDB reference SQL.  BILLS_SQL is the common prefix: conformed records,
+# DuckDB SQL stating the expected result (used by the tests).  BILLS_SQL is the common prefix: conformed records,
 # one row per bill, members, homonyms and sponsor attribution.
 BILLS_SQL = r"""
 WITH conformed AS (

@@ -19,7 +19,7 @@ SPONSOR_SEARCH_PARAMS = ("ord=A01&start_ord=20&end_ord=20&gbn=dae_num_name&mem_n
                          "&proposer_kind_cd=F01")
 SPONSOR_SEARCH_PAGE_SIZE = 100
 
-# DuckDB reference SQL over member_info and member_detail.
+# DuckDB SQL stating the expected result (used by the tests) over member_info and member_detail.
 MEMBERS_SQL = r"""
 WITH mi AS (
   SELECT * EXCLUDE (rn) FROM (

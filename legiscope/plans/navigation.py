@@ -16,7 +16,7 @@ from legiscope.session import configure, ensure_checkpoint_dir, job_dir
 from legiscope.sources.sinks import write_csv, write_parquet
 from legiscope.sources.tables import read_table
 
-# DuckDB reference SQL.  PARSED_LOG_SQL is the common prefix: access_log lines
+# DuckDB SQL stating the expected result (used by the tests).  PARSED_LOG_SQL is the common prefix: access_log lines
 # split, cleaned and validated; the queries below append to it.
 PARSED_LOG_SQL = r"""
 WITH split AS (

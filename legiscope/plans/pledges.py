@@ -10,7 +10,7 @@ from legiscope.session import configure, job_dir
 from legiscope.sources.sinks import write_parquet
 from legiscope.sources.tables import read_table
 
-# DuckDB reference SQL for the deterministic steps.
+# DuckDB SQL stating the expected result (used by the tests) for the deterministic steps.
 SAMPLES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM pledge_sample WHERE text_num IS NOT NULL),
 split AS (SELECT *, ('0x' || substr(md5(sample_id::VARCHAR), 1, 8))::BIGINT % 100 < 25 AS is_test FROM s)

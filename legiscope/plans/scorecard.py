@@ -13,7 +13,7 @@ from legiscope.operators import views as view_ops
 from legiscope.plans.bills import BILLS_SQL, BillPipeline
 from legiscope.sources.tables import read_table
 
-# DuckDB reference SQL, built on the bill reference SQL.
+# DuckDB SQL stating the expected result (used by the tests), built on the bill SQL.
 MEMBER_SCORECARD_SQL = BILLS_SQL + r"""
 , md AS (
   SELECT * EXCLUDE (rn) FROM (

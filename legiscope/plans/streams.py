@@ -15,7 +15,7 @@ from legiscope.sources.tables import read_table
 from legiscope.streaming import transitions as st
 from legiscope.streaming import views as sv
 
-# DuckDB reference SQL for the view streams' final results.
+# DuckDB SQL stating the expected result (used by the tests) for the view streams' final results.
 STREAM_DEDUP_VIEWS_SQL = """
 SELECT view_id, any_value(view_time) AS view_time, any_value(arrived_at) AS arrived_at,
        any_value(user_id) AS user_id, any_value(session_id) AS session_id,

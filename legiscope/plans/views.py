@@ -9,7 +9,7 @@ from legiscope.operators import views as ops
 from legiscope.session import configure
 from legiscope.sources.tables import read_table
 
-# DuckDB reference SQL over the page_views table.
+# DuckDB SQL stating the expected result (used by the tests) over the page_views table.
 DISTINCT_VIEWS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM page_views
            WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND member_name IS NOT NULL),
