@@ -90,6 +90,36 @@ def transition_counts(transitions: DataFrame) -> DataFrame:
     return transitions.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def counts_and_rejects(parsed: DataFrame, line_col: str = "line") -> DataFrame:
+    """Pair counts and rejected lines from one pass over the log.
+
+    One aggregate is keyed by ``(src, dst)`` for valid lines and by
+    ``(log_file, line)`` plus the reason for rejected ones, so the log is
+    scanned and parsed once for both results.  Its output is small (one row
+    per pair and per distinct bad line); split it with
+    :func:`counts_of` and :func:`rejects_of`.
+    """
+    valid = F.col("reject_reason").isNull()
+    return (parsed.select(
+        "reject_reason",
+        F.when(valid, F.col("src")).otherwise(F.col("log_file")).alias("k1"),
+        F.when(valid, F.col("dst")).otherwise(F.col(line_col)).alias("k2"))
+        .groupBy("reject_reason", "k1", "k2").agg(F.count(F.lit(1)).alias("n")))
+
+
+def counts_of(combined: DataFrame) -> DataFrame:
+    return (combined.where(F.col("reject_reason").isNull())
+            .select(F.col("k1").alias("src"), F.col("k2").alias("dst"), F.col("n").alias("cnt")))
+
+
+def rejects_of(combined: DataFrame) -> DataFrame:
+    """Rejected lines, each repeated as often as it occurred."""
+    return (combined.where(F.col("reject_reason").isNotNull())
+            .select(F.col("k1").alias("log_file"), F.col("k2").alias("line"), "reject_reason",
+                    F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
+            .drop("_one"))
+
+
 def top_pairs(counts: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` pairs with the highest count, ties by ``src`` then ``dst``.
 

@@ -165,12 +165,17 @@ def related_members_batch(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Each member's five most frequent next members, from raw log lines.
 
     Writes every pair count as a headerless CSV result and the rejected
-    lines with their reason, then ranks from the written counts.
+    lines with their reason, then ranks from the written counts.  The log
+    is scanned once: one aggregate holds both the pair counts and the
+    distinct rejected lines, and is kept only for the two writes.
     """
     out = out_dir or job_dir(spark, "related_members_batch")
-    parsed = _parsed_log(spark, tables_dir)
-    write_parquet(nav.rejected_lines(parsed), f"{out}/rejects")
-    write_csv(nav.transition_counts(nav.valid_transitions(parsed)), f"{out}/pair_counts")
+    combined = nav.counts_and_rejects(_parsed_log(spark, tables_dir)).persist()
+    try:
+        write_parquet(nav.rejects_of(combined), f"{out}/rejects")
+        write_csv(nav.counts_of(combined), f"{out}/pair_counts")
+    finally:
+        combined.unpersist()
     counts = spark.read.schema("src string, dst string, cnt bigint").csv(f"{out}/pair_counts")
     return nav.top_next(counts, 5)
 

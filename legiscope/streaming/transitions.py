@@ -73,21 +73,22 @@ class TransitionTotals:
             return
         if batch.isEmpty():
             return
-        parsed = nav.parse_access_log(batch).persist()
+        # One pass over the batch: pair counts and distinct bad lines in one
+        # small aggregate, kept for the writes below.
+        combined = nav.counts_and_rejects(nav.parse_access_log(batch)).persist()
         try:
             tag = f"batch={batch_id}"
-            parsed.select("log_file", "line").limit(self.preview_lines) \
+            batch.select("log_file", "line").limit(self.preview_lines) \
                 .write.mode("overwrite").parquet(f"{self.root}/preview/{tag}")
-            nav.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
-            counts = nav.transition_counts(nav.valid_transitions(parsed))
-            counts.write.mode("overwrite").parquet(f"{self.root}/batch_counts/{tag}")
+            nav.rejects_of(combined).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
+            nav.counts_of(combined).write.mode("overwrite").parquet(f"{self.root}/batch_counts/{tag}")
             delta = spark.read.parquet(f"{self.root}/batch_counts/{tag}")
             totals = nav.merge_counts(self._previous(spark, batch_id), delta, admit_new=True)
             sinks.write_snapshot(totals, self.totals_root, version_name(batch_id))
             published = spark.read.schema(TOTALS_SCHEMA).parquet(snapshot)
             sinks.write_snapshot(top_rankings(published), f"{self.root}/top", version_name(batch_id))
         finally:
-            parsed.unpersist()
+            combined.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True,
               interval: str = "10 seconds"):

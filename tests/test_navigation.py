@@ -64,6 +64,14 @@ def test_parse_small_log(spark):
     assert empty_user[0].user_id is None
 
 
+def test_one_pass_counts_and_rejects(spark, sf001):
+    parsed = nav.parse_access_log(spark.read.parquet(f"{sf001}/access_log.parquet"))
+    combined = nav.counts_and_rejects(parsed)
+    assert sorted(nav.counts_of(combined).collect()) == \
+        sorted(nav.transition_counts(nav.valid_transitions(parsed)).collect())
+    assert sorted(nav.rejects_of(combined).collect()) == sorted(nav.rejected_lines(parsed).collect())
+
+
 def test_top_pairs_sort_numerically(spark):
     counts = spark.createDataFrame([("a", "b", 9), ("a", "c", 10), ("b", "c", 100)], "src string, dst string, cnt bigint")
     assert [r.cnt for r in nav.top_pairs(counts, 5).orderBy("rnk").collect()] == [100, 10, 9]
