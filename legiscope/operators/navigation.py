@@ -224,7 +224,8 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     """
     spark = counts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = counts.select("src", "dst", F.col("cnt").cast("double").alias("w"))
+    # Read several times below: computed once and kept in the shared folder.
+    edges = counts.select("src", "dst", F.col("cnt").cast("double").alias("w")).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = (edges.select(F.col("src").alias("node"))
              .union(edges.select(F.col("dst").alias("node"))).distinct()).persist()

@@ -21,8 +21,8 @@ def spark():
         extra={"spark.driver.memory": "8g",
                "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     # The tests name their own shared folder only when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

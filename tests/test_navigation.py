@@ -99,7 +99,8 @@ def test_merge_equals_batchwise_merge(spark, sf001):
 
 
 def test_pagerank_fixed_point(spark):
-    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir") + "/rdd")
+    from legiscope.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     counts = spark.createDataFrame([("a", "b", 2), ("b", "a", 1), ("b", "c", 1), ("c", "c", 1), ("a", "d", 1)],
                                    "src string, dst string, cnt bigint")
     ranks = {r.member: r.rank for r in nav.pagerank(counts).collect()}
