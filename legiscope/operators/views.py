@@ -12,6 +12,32 @@ from pyspark.sql import functions as F
 from legiscope.functions import utc_day, whole_seconds_between
 
 VIEW_COLUMNS = ["view_id", "view_time", "arrived_at", "user_id", "session_id", "member_name"]
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _day_chunk() -> "F.Column":
+    """The UTC day of a view as an integer: the chunk a visitor's views are split into."""
+    return F.floor(F.unix_micros("view_time") / _MICROS_PER_DAY).cast("long")
+
+
+def _previous_in_order(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Adds ``prev``: ``value`` on the row before, per key group ordered by (view_time, view_id).
+
+    Windows run per ``(keys, chunk)``, so a visitor with a huge number of
+    views is split over many tasks by day.  The first row of a chunk takes
+    the last value of the nearest earlier chunk of its group, found on a
+    table with one row per (keys, chunk).
+    """
+    w = Window.partitionBy(*keys, "chunk").orderBy("view_time", "view_id")
+    inner = rows.select("*", F.lag(value).over(w).alias("_lag"), F.row_number().over(w).alias("_rn"))
+    # Same grouping key as the window, so this aggregate needs no exchange.
+    last = (inner.groupBy(*keys, "chunk")
+            .agg(F.max_by(F.col(value), F.struct("view_time", "view_id")).alias("_last")))
+    carried = last.select(*keys, "chunk",
+                          F.lag("_last").over(Window.partitionBy(*keys).orderBy("chunk")).alias("_carry"))
+    return (inner.join(carried, [*keys, "chunk"], "left")
+            .withColumn("prev", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_lag", "_rn", "_carry"))
 
 
 def distinct_views(views: DataFrame, columns=None, partition_by=None) -> DataFrame:
@@ -36,17 +62,18 @@ def derive_transitions(views: DataFrame) -> DataFrame:
     Views without user, session or member are ignored.  Within a
     ``(user_id, session_id)`` views are ordered by ``view_time`` then
     ``view_id``; every view but the first yields ``src`` (previous member)
-    and ``dst`` (its own member).
+    and ``dst`` (its own member).  Rows are shuffled once, on
+    (user, session, day); see :func:`_previous_in_order`.
     """
     kept = distinct_views(views.where(F.col("user_id").isNotNull()
                                       & F.col("session_id").isNotNull()
-                                      & F.col("member_name").isNotNull()),
-                          ["view_id", "view_time", "user_id", "session_id", "member_name"],
-                          ["user_id", "session_id"])
-    w = Window.partitionBy("user_id", "session_id").orderBy("view_time", "view_id")
-    return (kept.withColumn("src", F.lag("member_name").over(w))
-            .where(F.col("src").isNotNull())
-            .select("view_id", "view_time", "user_id", "session_id", "src",
+                                      & F.col("member_name").isNotNull())
+                          .withColumn("chunk", _day_chunk()),
+                          ["view_id", "view_time", "user_id", "session_id", "member_name", "chunk"],
+                          ["user_id", "session_id", "chunk"])
+    paired = _previous_in_order(kept, ["user_id", "session_id"], "member_name")
+    return (paired.where(F.col("prev").isNotNull())
+            .select("view_id", "view_time", "user_id", "session_id", F.col("prev").alias("src"),
                     F.col("member_name").alias("dst")))
 
 
@@ -69,23 +96,37 @@ def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each visitor's views into visits at gaps longer than ``gap_minutes``.
 
     Logged session ids are ignored.  A gap of exactly ``gap_minutes``
-    continues the visit.  One sort per user gives ``visit_no`` (running
-    count of visit starts) and ``visit_start`` (last start seen so far).
+    continues the visit.  Views are handled per (visitor, UTC day), so one
+    visitor with a huge share of all views spreads over many tasks: each
+    day's visit starts are counted locally, and a table with one row per
+    (visitor, day) carries the number of earlier starts and the start of a
+    visit still open from an earlier day.  Rows are shuffled once.
     """
-    kept = distinct_views(views.where(F.col("user_id").isNotNull()),
-                          ["view_id", "view_time", "user_id"], ["user_id"])
-    order = Window.partitionBy("user_id").orderBy("view_time", "view_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = distinct_views(views.where(F.col("user_id").isNotNull()).withColumn("chunk", _day_chunk()),
+                          ["view_id", "view_time", "user_id", "chunk"], ["user_id", "chunk"])
     gap_micros = gap_minutes * 60 * 1_000_000
-    prev = F.lag("view_time").over(order)
-    starts = kept.withColumn(
+    timed = _previous_in_order(kept, ["user_id"], "view_time")
+    starts = timed.withColumn(
         "is_start",
-        prev.isNull() | ((F.unix_micros("view_time") - F.unix_micros(prev)) > gap_micros))
-    return starts.select(
-        "view_id", "user_id",
-        F.sum(F.col("is_start").cast("int")).over(running).cast("int").alias("visit_no"),
-        F.last(F.when(F.col("is_start"), F.col("view_time")), ignorenulls=True)
-        .over(running).alias("visit_start"))
+        F.col("prev").isNull() | ((F.unix_micros("view_time") - F.unix_micros("prev")) > gap_micros))
+    running = (Window.partitionBy("user_id", "chunk").orderBy("view_time", "view_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = starts.select(
+        "view_id", "user_id", "chunk",
+        F.sum(F.col("is_start").cast("int")).over(running).alias("local_no"),
+        F.last(F.when(F.col("is_start"), F.col("view_time")), ignorenulls=True).over(running).alias("local_start"))
+    per_chunk = starts.groupBy("user_id", "chunk").agg(
+        F.sum(F.col("is_start").cast("int")).alias("n_starts"),
+        F.max(F.when(F.col("is_start"), F.col("view_time"))).alias("last_start"))
+    earlier = (Window.partitionBy("user_id").orderBy("chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_chunk.select(
+        "user_id", "chunk",
+        F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)).alias("offset"),
+        F.last("last_start", ignorenulls=True).over(earlier).alias("open_start"))
+    return (local.join(offsets, ["user_id", "chunk"], "left")
+            .select("view_id", "user_id", (F.col("offset") + F.col("local_no")).cast("int").alias("visit_no"),
+                    F.coalesce("local_start", "open_start").alias("visit_start")))
 
 
 def member_daily_views(views: DataFrame) -> DataFrame:

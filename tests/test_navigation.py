@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from legiscope.operators import navigation as nav
 from legiscope.plans import navigation as jobs
+from legiscope.operators import views as view_ops
 from legiscope.plans import views as view_jobs
 from tests.oracle import assert_same, duck
 
@@ -136,3 +137,32 @@ def test_visit_length_quantiles_within_rank_error(spark, sf001):
         target = math.ceil(row.q * n)
         ranks = [i + 1 for i, v in enumerate(durations) if v == row.duration_s]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_sessionize_across_days_brute_force(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    # Made-up views: one heavy visitor over several days, visits crossing midnight.
+    base = dt.datetime(2019, 6, 1, 22, 0, 0)
+    rows, t = [], base
+    for i in range(3000):
+        t += dt.timedelta(minutes=rng.choice([1, 5, 29, 30, 31, 90, 600]))
+        rows.append((i, t, "heavy", "s", "M(H)"))
+    rows += [(10_000 + i, base + dt.timedelta(minutes=45 * i), "light", "s", "M(H)") for i in range(5)]
+    rows.append(rows[10])
+    views = spark.createDataFrame(rows, "view_id long, view_time timestamp, user_id string, session_id string, "
+                                        "member_name string")
+    got = {r.view_id: (r.visit_no, r.visit_start) for r in view_ops.sessionize(views, 30).collect()}
+    expected = {}
+    for user in ("heavy", "light"):
+        mine = sorted({r for r in rows if r[2] == user}, key=lambda r: (r[1], r[0]))
+        no, start, prev = 0, None, None
+        for r in mine:
+            if prev is None or (r[1] - prev).total_seconds() > 1800:
+                no, start = no + 1, r[1]
+            expected[r[0]] = (no, start)
+            prev = r[1]
+    assert got == expected
+    pairs = view_ops.derive_transitions(views).count()
+    assert pairs == 3000 - 1 + 5 - 1

@@ -41,9 +41,12 @@ def test_per_member_top_k_is_limited_before_shuffle(spark, sf001):
     assert "TakeOrderedAndProject" in _formatted(navigation.top_transitions(spark, sf001))
 
 
-def test_view_dedupe_and_window_share_one_shuffle(spark, sf001):
-    plan = _formatted(views.derive_transitions(spark, sf001))
-    tree = plan.split("\n\n")[0]
-    assert tree.count("Exchange (") == 1
-    assert "hashpartitioning(user_id" in plan
+def test_view_windows_split_visitors_by_day(spark, sf001):
+    df = views.derive_transitions(spark, sf001)
+    plan = _formatted(df)
+    assert "hashpartitioning(user_id" in plan and "chunk" in plan
+    # The per-day table reads the same (visit, day) shuffle as the rows:
+    # at run time the exchange is computed once and reused.
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
     assert "arrived_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
