@@ -110,19 +110,21 @@ def replay_pages(manifest: DataFrame, archive: DataFrame) -> DataFrame:
 
 def xml_items(bodies: DataFrame, item_schema: str, body_col: str = "body") -> DataFrame:
     """One row per ``item`` of each well-formed response body, fields as given."""
-    schema = f"body struct<items struct<item array<struct<{item_schema}>>>>"
+    schema = f"body struct<items struct<item array<struct<{item_schema}>>>>, _corrupt_record string"
     parsed = bodies.withColumn("_doc", F.from_xml(body_col, schema,
-                                                  {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}))
+                                                  {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
+                                                   "columnNameOfCorruptRecord": "_corrupt_record"}))
     keep = [c for c in bodies.columns if c != body_col]
-    return (parsed.where(F.col("_doc").isNotNull())
+    return (parsed.where(F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull())
             .select(*keep, F.posexplode("_doc.body.items.item").alias("item_pos", "item")))
 
 
 def response_total(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds ``total``: the ``totalCount`` a response reports (NULL when malformed)."""
-    schema = "body struct<totalcount string>"
-    doc = F.from_xml(body_col, schema, {"mode": "PERMISSIVE"})
-    return bodies.withColumn("total", F.trim(doc["body"]["totalcount"]).try_cast("bigint"))
+    schema = "body struct<totalcount string>, _corrupt_record string"
+    doc = F.from_xml(body_col, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    total = F.trim(doc["body"]["totalcount"]).try_cast("bigint")
+    return bodies.withColumn("total", F.when(doc["_corrupt_record"].isNull(), total))
 
 
 class RecordedFilesTransport:

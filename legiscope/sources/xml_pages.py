@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 
 from legiscope.functions import blank_to_null, strip_space
 
-# Fields read from each page; other tags are ignored.
+# Fields read from each page; other tags are ignored.  A body that is not
+# well-formed lands whole in the corrupt-record field.
+CORRUPT = "_corrupt_record"
 PAGE_SCHEMA = ("body struct<items struct<item array<struct<billno string, proposer string, "
-               "summary string>>>, totalcount string>")
-PAGE_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
+               f"summary string>>>, totalcount string>, {CORRUPT} string")
+PAGE_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
+                "columnNameOfCorruptRecord": CORRUPT}
 BILL_DETAIL_PAGE_SIZE = 400
 REJECT_MALFORMED = "malformed_xml"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``doc``: the parsed page, NULL when the body is not well-formed."""
-    return pages.withColumn("doc", F.from_xml("body", PAGE_SCHEMA, PAGE_OPTIONS))
+    """Adds ``doc`` (the parsed page) and ``well_formed``.
+
+    A page that is not well-formed XML keeps its text in the corrupt-record
+    field and is never read for items or totals.
+    """
+    doc = F.from_xml("body", PAGE_SCHEMA, PAGE_OPTIONS)
+    return (pages.withColumn("doc", doc)
+            .withColumn("well_formed", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()))
 
 
 def first_fetches(pages: DataFrame) -> DataFrame:
@@ -39,7 +48,7 @@ def first_fetches(pages: DataFrame) -> DataFrame:
 
 def page_items(parsed: DataFrame) -> DataFrame:
     """One row per ``item`` of every well-formed page, with its 1-based position."""
-    items = parsed.where(F.col("doc").isNotNull()).select(
+    items = parsed.where("well_formed").select(
         "request_id", "page_no", "page_id",
         F.posexplode_outer("doc.body.items.item").alias("pos", "item"))
     return items.where(F.col("item").isNotNull()).select(
@@ -52,14 +61,14 @@ def page_items(parsed: DataFrame) -> DataFrame:
 
 def malformed_pages(parsed: DataFrame) -> DataFrame:
     """Pages whose body is not well-formed XML, with a reason."""
-    return (parsed.where(F.col("doc").isNull())
+    return (parsed.where(~F.col("well_formed"))
             .select("page_id", "request_id", "page_no", F.lit(REJECT_MALFORMED).alias("reason")))
 
 
 def page_totals(parsed: DataFrame) -> DataFrame:
     """The total count each well-formed page reports."""
     total = F.col("doc.body.totalcount")
-    return (parsed.where(F.col("doc").isNotNull())
+    return (parsed.where("well_formed")
             .select("request_id", "page_no", "page_id",
                     strip_space(total).try_cast("bigint").alias("total_count")))
 

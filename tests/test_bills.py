@@ -74,6 +74,9 @@ def test_land_pages_matches_python_parser(spark, sf001):
     rows = sorted(tuple(r) for r in got.select("request_id", "page_no", "item_pos", "page_id",
                                                "bill_no", "proposer", "summary").collect())
     assert rows == sorted(expected)
+    from legiscope.sources import xml_pages
+    malformed = xml_pages.malformed_pages(jobs.BillPipeline(spark, sf001).parsed_pages())
+    assert sorted(r.page_id for r in malformed.collect()) == sorted(bad)
 
 
 def test_summaries_latest_item_wins(spark, sf001):
