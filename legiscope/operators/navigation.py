@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from legiscope.functions import (blank_to_null, integral_value, is_pair, pair_source,
                                  pair_target, parse_log_time, remove_quotes, strip_space)
+from legiscope.session import shuffle_partitions
 
 REJECT_TOO_FEW_FIELDS = "too_few_fields"
 REJECT_BAD_TIME = "bad_time"
@@ -223,50 +224,56 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     relative change is below ``tol``.
     """
     spark = counts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Read several times below: computed once and kept in the shared folder.
     edges = counts.select("src", "dst", F.col("cnt").cast("double").alias("w")).checkpoint()
+    # Every step reuses one fixed partitioning: sized by the edge count (one
+    # partition per ~250k edges, at least one per core), capped by the
+    # session's shuffle partitions.
+    cores = spark.sparkContext.defaultParallelism
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, max(cores, -(-edges.count() // 250_000))))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = (edges.select(F.col("src").alias("node"))
              .union(edges.select(F.col("dst").alias("node"))).distinct()).persist()
-    n = nodes.count()
-    if n == 0:
-        nodes.unpersist()
-        return spark.createDataFrame([], "member string, rank double")
-    real, virtual = F.lit(False), F.lit(True)
-    hub = F.lit("")
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti")
-    graph = (edges.join(out_w, "src")
-             .select("src", real.alias("src_v"), "dst", real.alias("dst_v"),
-                     (F.col("w") / F.col("out_w") * damping).alias("p"))
-             .unionByName(sinks.select(F.col("node").alias("src"), real.alias("src_v"), hub.alias("dst"),
-                                       virtual.alias("dst_v"), F.lit(1.0).alias("p")))
-             .unionByName(nodes.select(hub.alias("src"), virtual.alias("src_v"), F.col("node").alias("dst"),
-                                       real.alias("dst_v"), F.lit(damping / n).alias("p")))
-             .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"), hub.alias("dst"),
-                                                virtual.alias("dst_v"), F.lit(0.0).alias("p")))
-             .repartition(parts, "src", "src_v").persist())
-    teleport = (1.0 - damping) / n
-    rank = (nodes.select(F.col("node").alias("src"), real.alias("src_v"), F.lit(1.0 / n).alias("rank"))
-            .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"),
-                                                F.lit(0.0).alias("rank")))
-            .checkpoint())
-    for step in range(1, max_iter + 1):
-        summed = (graph.join(rank, ["src", "src_v"])
-                  .groupBy("dst", "dst_v").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        stepped = summed.select(F.col("dst").alias("src"), F.col("dst_v").alias("src_v"),
-                                (F.col("c") + F.when(F.col("dst_v"), 0.0).otherwise(teleport)).alias("rank"))
-        if step % check_every:
-            rank = stepped
-            continue
-        previous = rank if step == check_every else checkpointed
-        checkpointed = stepped.persist()
-        checkpointed = checkpointed.checkpoint()
-        change = (checkpointed.where(~F.col("src_v")).alias("a").join(previous.alias("b"), ["src", "src_v"])
-                  .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).first()[0])
-        rank = checkpointed
-        if change is None or change < tol:
-            break
+    with shuffle_partitions(spark, parts):
+        n = nodes.count()
+        if n == 0:
+            nodes.unpersist()
+            return spark.createDataFrame([], "member string, rank double")
+        real, virtual = F.lit(False), F.lit(True)
+        hub = F.lit("")
+        sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti")
+        graph = (edges.join(out_w, "src")
+                 .select("src", real.alias("src_v"), "dst", real.alias("dst_v"),
+                         (F.col("w") / F.col("out_w") * damping).alias("p"))
+                 .unionByName(sinks.select(F.col("node").alias("src"), real.alias("src_v"), hub.alias("dst"),
+                                           virtual.alias("dst_v"), F.lit(1.0).alias("p")))
+                 .unionByName(nodes.select(hub.alias("src"), virtual.alias("src_v"), F.col("node").alias("dst"),
+                                           real.alias("dst_v"), F.lit(damping / n).alias("p")))
+                 .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"), hub.alias("dst"),
+                                                    virtual.alias("dst_v"), F.lit(0.0).alias("p")))
+                 .repartition(parts, "src", "src_v").persist())
+        teleport = (1.0 - damping) / n
+        rank = (nodes.select(F.col("node").alias("src"), real.alias("src_v"), F.lit(1.0 / n).alias("rank"))
+                .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"),
+                                                    F.lit(0.0).alias("rank")))
+                .checkpoint())
+        for step in range(1, max_iter + 1):
+            summed = (graph.join(rank, ["src", "src_v"])
+                      .groupBy("dst", "dst_v").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+            stepped = summed.select(F.col("dst").alias("src"), F.col("dst_v").alias("src_v"),
+                                    (F.col("c") + F.when(F.col("dst_v"), 0.0).otherwise(teleport)).alias("rank"))
+            if step % check_every:
+                rank = stepped
+                continue
+            previous = rank if step == check_every else checkpointed
+            checkpointed = stepped.persist()
+            checkpointed = checkpointed.checkpoint()
+            change = (checkpointed.where(~F.col("src_v")).alias("a").join(previous.alias("b"), ["src", "src_v"])
+                      .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).first()[0])
+            rank = checkpointed
+            if change is None or change < tol:
+                break
     graph.unpersist()
     nodes.unpersist()
     # The fixed point sums to one; scale the last iterate onto that simplex.

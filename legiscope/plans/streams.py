@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legiscope.operators import navigation as nav
-from legiscope.session import configure, job_dir
+from legiscope.session import configure, job_dir, shuffle_partitions, state_partitions
 from legiscope.sources.tables import read_table
 from legiscope.streaming import transitions as st
 from legiscope.streaming import views as sv
@@ -38,7 +38,8 @@ def run_transition_stream(spark: SparkSession, tables_dir: str, root: str,
     seed = nav.stored_totals(nav.parse_stored_counts(read_table(spark, tables_dir, "stored_counts")))
     handler = st.TransitionTotals(root, seed)
     stream = st.read_access_log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-    st.run_to_end(handler, stream)
+    with shuffle_partitions(spark, state_partitions(spark)):
+        st.run_to_end(handler, stream)
     return handler
 
 
@@ -88,11 +89,12 @@ def stream_dedup_views(spark: SparkSession, tables_dir: str, root: str | None =
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_dedup_views")
-    query = (sv.dedup_views(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-             .writeStream.format("parquet").option("path", f"{out}/views")
-             .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions(spark)):
+        query = (sv.dedup_views(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
+                 .writeStream.format("parquet").option("path", f"{out}/views")
+                 .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.schema(sv.VIEW_SCHEMA).parquet(f"{out}/views")
 
 
@@ -104,10 +106,11 @@ def stream_hourly_member_views(spark: SparkSession, tables_dir: str, root: str |
     out = root or job_dir(spark, "stream_hourly_member_views")
     handler = sv.KeyedSnapshots(f"{out}/counts", ["hour_start", "member_name"], "views",
                                 "hour_start timestamp, member_name string, views bigint")
-    query = (sv.hourly_member_counts(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-             .writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions(spark)):
+        query = (sv.hourly_member_counts(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
+                 .writeStream.outputMode("update").foreachBatch(handler)
+                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
     return handler.latest(spark)
 
 
@@ -120,8 +123,9 @@ def stream_related_members_from_views(spark: SparkSession, tables_dir: str, root
     handler = sv.KeyedSnapshots(f"{out}/pair_counts", ["src", "dst"], "cnt",
                                 "src string, dst string, cnt bigint", additive=True)
     changes = sv.visit_pair_stream(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    query = (changes.select("src", "dst", F.col("delta").alias("cnt"))
-             .writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    with shuffle_partitions(spark, state_partitions(spark)):
+        query = (changes.select("src", "dst", F.col("delta").alias("cnt"))
+                 .writeStream.outputMode("update").foreachBatch(handler)
+                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
     return sv.related_from_counts(handler.latest(spark), 5)

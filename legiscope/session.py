@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,25 @@ def run_id() -> str:
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/legiscope/{job}/{run or run_id()}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Plan the queries run inside the block with ``n`` shuffle partitions.
+
+    For a streaming query this fixes the number of state partitions, which
+    its checkpoint then keeps for good.  The session's value is restored
+    afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def state_partitions(spark: SparkSession, per_core: int = 2) -> int:
+    """State partitions for a new streaming query: a few per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism * per_core)
