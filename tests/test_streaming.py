@@ -88,3 +88,18 @@ def test_view_streams_equal_batch(spark, sf001):
     dedup = streams.stream_dedup_views(spark, landing, root + "/dedup", 1)
     assert dedup.count() == dedup.select("view_id").distinct().count() == \
         duck(sf001, "SELECT count(DISTINCT view_id) AS n FROM page_views")["n"][0]
+
+
+def test_seeded_totals_empty_batch_and_restart(spark):
+    root = tempfile.mkdtemp(prefix="seeded-") + "/run"
+    seed = spark.createDataFrame([("A", "B", 3)], "src string, dst string, cnt bigint")
+    lines = "log_file string, line string"
+    batch = spark.createDataFrame([("w-2020-05-01-10.log", "2020-05-01 10:00:00|u|s|A/B")] * 2, lines)
+    st.TransitionTotals(root, seed)(batch, 0)
+    assert _sorted(st.TransitionTotals(root, seed).latest_totals(spark)) == [("A", "B", 5)]
+    st.TransitionTotals(root, seed)(spark.createDataFrame([], lines), 1)
+    assert _sorted(st.TransitionTotals(root, seed).latest_totals(spark)) == [("A", "B", 5)]
+    late = spark.createDataFrame([("w-2020-05-01-11.log", "2019-05-01 10:00:00|u|s|A/B")], lines)
+    restarted = st.TransitionTotals(root, seed)
+    restarted(late, 2)
+    assert _sorted(restarted.latest_totals(spark)) == [("A", "B", 6)]
