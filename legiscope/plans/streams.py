@@ -104,7 +104,7 @@ def stream_hourly_member_views(spark: SparkSession, tables_dir: str, root: str |
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_hourly_member_views")
-    handler = sv.KeyedSnapshots(f"{out}/counts", ["hour_start", "member_name"], "views",
+    handler = sv.KeyedChangelog(f"{out}/counts", ["hour_start", "member_name"], "views",
                                 "hour_start timestamp, member_name string, views bigint")
     with shuffle_partitions(spark, state_partitions(spark)):
         query = (sv.hourly_member_counts(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
@@ -120,7 +120,7 @@ def stream_related_members_from_views(spark: SparkSession, tables_dir: str, root
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_related_members_from_views")
-    handler = sv.KeyedSnapshots(f"{out}/pair_counts", ["src", "dst"], "cnt",
+    handler = sv.KeyedChangelog(f"{out}/pair_counts", ["src", "dst"], "cnt",
                                 "src string, dst string, cnt bigint", additive=True)
     changes = sv.visit_pair_stream(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     with shuffle_partitions(spark, state_partitions(spark)):

@@ -51,12 +51,16 @@ def hourly_member_counts(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-class KeyedSnapshots:
-    """``foreachBatch`` handler: upserts a batch of updated rows into versioned snapshots.
-
-    With ``additive`` the batch rows are changes added to the stored value;
-    otherwise they replace it.  Rows whose value ends at zero or below are
-    removed.  A replayed batch with a complete snapshot is skipped.
+class KeyedChangelog:
+    """``foreachBatch`` handler: an append-only log of changed keys per batch.
+
+    Each non-empty batch writes only the rows it changed to
+    ``<root>/batch=<id>`` (overwritten if a failed batch is replayed, so a
+    replay never doubles anything).  With ``additive`` the rows are deltas
+    and a key's value is their sum; otherwise a row carries the key's new
+    value and the newest batch wins.  A batch therefore costs in proportion
+    to what it changed, not to the size of the table; readers combine the
+    log with one aggregate (periodic compaction keeps that short).
     """
 
     def __init__(self, root: str, keys: list[str], value: str, schema: str, additive: bool = False):
@@ -66,35 +70,22 @@ class KeyedSnapshots:
         self.schema = schema
         self.additive = additive
 
-    def _previous(self, spark: SparkSession, version: str) -> DataFrame:
-        for v in reversed(sinks.list_versions(spark, self.root)):
-            path = sinks.version_path(self.root, v)
-            if v < version and sinks.is_complete(spark, path):
-                return spark.read.schema(self.schema).parquet(path)
-        return spark.createDataFrame([], self.schema)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"{batch_id:012d}"
-        if sinks.is_complete(spark, sinks.version_path(self.root, version)):
-            return
         if batch.isEmpty():
             return
-        changes = batch.groupBy(*self.keys).agg(
-            (F.sum(self.value) if self.additive else F.max(self.value)).alias("_new"))
-        prev = self._previous(spark, version)
-        joined = prev.join(changes, self.keys, "full")
-        if self.additive:
-            value = F.coalesce(F.col(self.value), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
-        else:
-            value = F.coalesce(F.col("_new"), F.col(self.value))
-        result = (joined.select(*self.keys, value.cast("bigint").alias(self.value))
-                  .where(F.col(self.value) > 0))
-        sinks.write_snapshot(result, self.root, version)
+        agg = F.sum(self.value) if self.additive else F.max(self.value)
+        (batch.groupBy(*self.keys).agg(agg.cast("bigint").alias(self.value))
+         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        frame = sinks.read_latest(spark, self.root, self.schema)
-        return frame if frame is not None else spark.createDataFrame([], self.schema)
+        if not sinks.path_exists(spark, self.root):
+            return spark.createDataFrame([], self.schema)
+        log = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.root)
+        if self.additive:
+            current = log.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        else:
+            current = log.groupBy(*self.keys).agg(F.max_by(self.value, "batch").alias(self.value))
+        return current.where(F.col(self.value) > 0)
 
 
 # State of one visit: its views so far, sorted by (time, id).
@@ -119,7 +110,7 @@ def visit_pair_changes(key, batches, state):
         views = {}
     before = [m for _, (_, m) in sorted(views.items(), key=lambda kv: (kv[1][0], kv[0]))]
     for pdf in batches:
-        for i, t, m in zip(pdf["view_id"], pdf["micros"], pdf["member_name"]):
+        for i, t, m in zip(pdf["view_id"].tolist(), pdf["micros"].tolist(), pdf["member_name"].tolist()):
             views.setdefault(int(i), (int(t), m))
     ordered = sorted(views.items(), key=lambda kv: (kv[1][0], kv[0]))
     after = [m for _, (_, m) in ordered]
@@ -127,7 +118,8 @@ def visit_pair_changes(key, batches, state):
     change = _pairs(after)
     change.subtract(_pairs(before))
     rows = [(s, d, n) for (s, d), n in change.items() if n != 0]
-    yield pd.DataFrame(rows, columns=["src", "dst", "delta"])
+    if rows:
+        yield pd.DataFrame(rows, columns=["src", "dst", "delta"])
 
 
 def visit_pair_stream(stream: DataFrame) -> DataFrame:
