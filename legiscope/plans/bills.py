@@ -161,6 +161,20 @@ FROM sponsored s LEFT JOIN cm ON s.politician_no = cm.politician_no
 WHERE s.propose_dt IS NOT NULL GROUP BY 1, 2
 """
 
+BILL_CONSTRAINT_VIOLATIONS_SQL = BILLS_SQL + """
+, lens AS (
+  UNPIVOT (SELECT bill_no, bill_no AS bill_no_text, bill_name, proposer, proposer_kind, committee_name,
+                  general_result, proposer_hj FROM sponsored)
+  ON COLUMNS(* EXCLUDE (bill_no)) INTO NAME column_name VALUE v)
+SELECT bill_no, 'bill_no' AS column_name, 'duplicate_key' AS rule, count(*)::BIGINT AS rows
+FROM conformed WHERE bill_no IS NOT NULL GROUP BY bill_no HAVING count(*) > 1
+UNION ALL
+SELECT bill_no, 'bill_no', 'null_key', count(*)::BIGINT FROM conformed WHERE bill_no IS NULL GROUP BY bill_no
+UNION ALL
+SELECT bill_no, CASE column_name WHEN 'bill_no_text' THEN 'bill_no' ELSE column_name END, 'too_long', 1::BIGINT
+FROM lens WHERE strlen(v) > CASE column_name WHEN 'proposer_hj' THEN 10 ELSE 1000 END
+"""
+
 BILL_LANDING_DUPLICATES_SQL = """
 SELECT billno, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE feed = 'pending')::BIGINT AS pending_records,

@@ -102,6 +102,11 @@ SELECT deptcd::BIGINT AS politician_no, regexp_replace(empnm, '^\s+|\s+$', '', '
 FROM mi
 """
 
+NORMALIZE_MEMBER_HANJA_SQL = """
+SELECT ingest_seq, deptcd, hjnm, nfc_normalize(hjnm) AS hjnm_nfc FROM member_info
+WHERE hjnm <> nfc_normalize(hjnm)
+"""
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)

@@ -28,6 +28,8 @@ CASES = [
     (jobs.committee_processing_days, jobs.COMMITTEE_PROCESSING_DAYS_SQL),
     (jobs.monthly_bills_by_party, jobs.MONTHLY_BILLS_BY_PARTY_SQL),
     (jobs.bill_landing_duplicates, jobs.BILL_LANDING_DUPLICATES_SQL),
+    (jobs.bill_constraint_violations, jobs.BILL_CONSTRAINT_VIOLATIONS_SQL),
+    (member_jobs.normalize_member_hanja, member_jobs.NORMALIZE_MEMBER_HANJA_SQL),
     (jobs.sponsor_link_conflicts, jobs.SPONSOR_LINK_CONFLICTS_SQL),
     (jobs.bills_per_member, jobs.BILLS_PER_MEMBER_SQL),
     (member_jobs.curate_members, member_jobs.CURATE_MEMBERS_SQL),
@@ -97,6 +99,12 @@ def test_curate_bills_keeps_every_bill(spark, sf001):
     n_bills = duck(sf001, "SELECT count(DISTINCT billno) AS n FROM bill_docs")["n"][0]
     assert curated.count() == n_bills == curated.select("bill_no").distinct().count()
     assert curated.where("analysed").count() == 0
+    # Every field but the summary equals the SQL; summaries equal the brute-force parse.
+    fields = ["bill_no", "bill_name", "politician_no", "proposer", "proposer_hj", "proposer_kind",
+              "propose_dt", "submit_dt", "committee_name", "proc_dt", "general_result"]
+    assert_same(curated.select(*fields), duck(sf001, jobs.BILLS_SQL + "SELECT " + ", ".join(fields) + " FROM sponsored"))
+    summaries = {r.bill_no: r.summary for r in jobs.attach_bill_summaries(spark, sf001).collect()}
+    assert {r.bill_no: r.summary for r in curated.collect()} == summaries
 
 
 # Made-up members and bills: one plain name, two members sharing a name.
@@ -139,3 +147,10 @@ def test_hanja_normal_form(spark):
                                  "ingest_seq long, deptcd string, hjnm string")
     rows = member_ops.hanja_to_normalise(info).collect()
     assert [(r.ingest_seq, r.hjnm_nfc) for r in rows] == [(1, "劉承旼")]
+
+
+def test_relational_round_trip(spark, sf001):
+    from legiscope.plans import connectors
+    rows = {r.table_name: r for r in connectors.export_relational_tables(spark, sf001).collect()}
+    assert rows["member"].rows_written == rows["member"].rows_read > 0
+    assert rows["bill"].rows_written == rows["bill"].rows_read > 0

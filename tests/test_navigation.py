@@ -166,3 +166,27 @@ def test_sessionize_across_days_brute_force(spark):
     assert got == expected
     pairs = view_ops.derive_transitions(views).count()
     assert pairs == 3000 - 1 + 5 - 1
+
+
+def test_pagerank_on_log_graph_matches_numpy(spark, sf001):
+    import numpy as np
+    from legiscope.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    counts = duck(sf001, jobs.TRANSITION_COUNTS_SQL)
+    nodes = sorted(set(counts["src"]) | set(counts["dst"]))
+    index = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for s, d, c in zip(counts["src"], counts["dst"], counts["cnt"]):
+        w[index[s], index[d]] += c
+    out = w.sum(axis=1)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        flow = np.zeros(n)
+        nz = out > 0
+        flow += (r[nz, None] * w[nz] / out[nz, None]).sum(axis=0)
+        r = 0.15 / n + 0.85 * (flow + r[~nz].sum() / n)
+    got = {row.member: row.rank for row in jobs.member_pagerank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    for name in nodes:
+        assert got[name] == pytest.approx(r[index[name]], rel=1e-4)
