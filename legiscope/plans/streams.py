@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legiscope.operators import navigation as nav
+from legiscope.plans.navigation import PARSED_LOG_SQL, STORED_COUNTS_SQL
 from legiscope.session import configure, job_dir, shuffle_partitions, state_partitions
 from legiscope.sources.tables import read_table
 from legiscope.streaming import transitions as st
@@ -23,6 +24,18 @@ SELECT view_id, any_value(view_time) AS view_time, any_value(arrived_at) AS arri
 FROM page_views GROUP BY view_id
 """
 
+STREAM_TOP_TRANSITIONS_SQL = STORED_COUNTS_SQL + "," + PARSED_LOG_SQL.strip()[len("WITH"):] + """
+, merged AS (
+  SELECT coalesce(s.src, c.src) AS src, coalesce(s.dst, c.dst) AS dst,
+         (coalesce(s.cnt, 0) + coalesce(c.cnt, 0))::BIGINT AS cnt
+  FROM stored s FULL OUTER JOIN counts c ON s.src = c.src AND s.dst = c.dst)
+SELECT 'all' AS scope, src, dst, cnt, rnk::INT AS rnk FROM (
+  SELECT *, row_number() OVER (ORDER BY cnt DESC, src, dst) AS rnk FROM merged) WHERE rnk <= 5
+UNION ALL
+SELECT 'member', src, dst, cnt, rnk::INT FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY cnt DESC, dst) AS rnk FROM merged) WHERE rnk <= 5
+"""
+
 STREAM_HOURLY_MEMBER_VIEWS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM page_views WHERE member_name IS NOT NULL)
 SELECT date_trunc('hour', view_time AT TIME ZONE 'UTC') AS hour_start, member_name,

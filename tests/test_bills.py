@@ -154,3 +154,30 @@ def test_relational_round_trip(spark, sf001):
     rows = {r.table_name: r for r in connectors.export_relational_tables(spark, sf001).collect()}
     assert rows["member"].rows_written == rows["member"].rows_read > 0
     assert rows["bill"].rows_written == rows["bill"].rows_read > 0
+
+
+def test_page_coverage_brute_force(spark, sf001):
+    import math
+    import re
+    pages = duck(sf001, "SELECT page_id, request_id, page_no, body FROM bill_pages")
+    by_request = {}
+    for page_id, request_id, page_no, body in pages.itertuples(index=False):
+        entry = by_request.setdefault(request_id, {"nos": [], "totals": []})
+        entry["nos"].append(page_no)
+        try:
+            ET.fromstring(body.encode("utf-8"))
+            found = re.search(r"<totalCount>\s*(\d+)\s*</totalCount>", body)
+            if found:
+                entry["totals"].append(int(found.group(1)))
+        except ET.ParseError:
+            pass
+    got = {r.request_id: r for r in jobs.page_coverage(spark, sf001).collect()}
+    assert set(got) == set(by_request)
+    for request_id, entry in by_request.items():
+        total = max(entry["totals"]) if entry["totals"] else None
+        expected = None if total is None else math.ceil(total / 400)
+        row = got[request_id]
+        assert (row.total_count, row.expected_pages) == (total, expected)
+        assert row.landed_pages == len(set(entry["nos"]))
+        assert row.duplicate_fetches == len(entry["nos"]) - len(set(entry["nos"]))
+        assert list(row.missing_pages) == [p for p in range(1, (expected or 0) + 1) if p not in entry["nos"]]
