@@ -9,7 +9,6 @@ import regex
 
 from legiscope.operators import ml
 from legiscope.operators import terms
-from legiscope.operators import text as text_ops
 from legiscope.plans import pledges as pledge_jobs
 from legiscope.plans import text as jobs
 from tests.oracle import assert_same, duck
