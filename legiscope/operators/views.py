@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from legiscope.functions import utc_day, whole_seconds_between
 
 VIEW_COLUMNS = ["view_id", "view_time", "arrived_at", "user_id", "session_id", "member_name"]
-_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
-def _day_chunk() -> "F.Column":
-    """The UTC day of a view as an integer: the chunk a visitor's views are split into."""
-    return F.floor(F.unix_micros("view_time") / _MICROS_PER_DAY).cast("long")
+def _time_chunk(chunk_hours: int) -> "F.Column":
+    """The UTC time bucket of a view (``chunk_hours`` long) as an integer.
+
+    A visitor's views are windowed per bucket; a day suits most traffic,
+    an hour splits a visitor whose views crowd into one day.
+    """
+    return F.floor(F.unix_micros("view_time") / (_MICROS_PER_HOUR * chunk_hours)).cast("long")
 
 
 def _previous_in_order(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -56,7 +60,7 @@ def distinct_views(views: DataFrame, columns=None, partition_by=None) -> DataFra
     return kept.dropDuplicates()
 
 
-def derive_transitions(views: DataFrame) -> DataFrame:
+def derive_transitions(views: DataFrame, chunk_hours: int = 24) -> DataFrame:
     """Pair each view with the previous view of the same visit.
 
     Views without user, session or member are ignored.  Within a
@@ -68,7 +72,7 @@ def derive_transitions(views: DataFrame) -> DataFrame:
     kept = distinct_views(views.where(F.col("user_id").isNotNull()
                                       & F.col("session_id").isNotNull()
                                       & F.col("member_name").isNotNull())
-                          .withColumn("chunk", _day_chunk()),
+                          .withColumn("chunk", _time_chunk(chunk_hours)),
                           ["view_id", "view_time", "user_id", "session_id", "member_name", "chunk"],
                           ["user_id", "session_id", "chunk"])
     paired = _previous_in_order(kept, ["user_id", "session_id"], "member_name")
@@ -92,7 +96,7 @@ def session_summary(views: DataFrame) -> DataFrame:
             .withColumn("duration_s", whole_seconds_between("first_view", "last_view")))
 
 
-def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessionize(views: DataFrame, gap_minutes: int = 30, chunk_hours: int = 24) -> DataFrame:
     """Split each visitor's views into visits at gaps longer than ``gap_minutes``.
 
     Logged session ids are ignored.  A gap of exactly ``gap_minutes``
@@ -102,7 +106,7 @@ def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     (visitor, day) carries the number of earlier starts and the start of a
     visit still open from an earlier day.  Rows are shuffled once.
     """
-    kept = distinct_views(views.where(F.col("user_id").isNotNull()).withColumn("chunk", _day_chunk()),
+    kept = distinct_views(views.where(F.col("user_id").isNotNull()).withColumn("chunk", _time_chunk(chunk_hours)),
                           ["view_id", "view_time", "user_id", "chunk"], ["user_id", "chunk"])
     gap_micros = gap_minutes * 60 * 1_000_000
     timed = _previous_in_order(kept, ["user_id"], "view_time")

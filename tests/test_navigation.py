@@ -164,8 +164,10 @@ def test_sessionize_across_days_brute_force(spark):
             expected[r[0]] = (no, start)
             prev = r[1]
     assert got == expected
+    hourly = {r.view_id: (r.visit_no, r.visit_start) for r in view_ops.sessionize(views, 30, chunk_hours=1).collect()}
+    assert hourly == expected
     pairs = view_ops.derive_transitions(views).count()
-    assert pairs == 3000 - 1 + 5 - 1
+    assert pairs == 3000 - 1 + 5 - 1 == view_ops.derive_transitions(views, chunk_hours=1).count()
 
 
 def test_pagerank_on_log_graph_matches_numpy(spark, sf001):
