@@ -18,12 +18,14 @@ from pyspark.sql import SparkSession
 # Settings a job relies on.  AQE re-plans joins at run time: a join side whose
 # measured shuffle output is under the broadcast threshold becomes a broadcast
 # hash join, anything larger stays a sort-merge join.  Skewed shuffle
-# partitions are split by AQE's skew-join handling.
+# partitions are split by AQE's skew-join handling.  Cached intermediate
+# results may be coalesced by AQE like any other shuffle output.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
