@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legiscope.llm import bpe, mixing, pii, simhash, toxicity
-from legiscope.session import configure
+from legiscope.llm import bpe, collision_search, maxscore, mixing, pii, secrets, simhash, token_files, toxicity, warc
+from legiscope.session import configure, job_dir
 from legiscope.sources.tables import read_table
 
 
@@ -67,3 +67,39 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text they decode to."""
     return bpe.round_trip(_read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and describe each page's capture."""
+    pages = _read(spark, tables_dir, "pages")
+    folder = job_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    captures = warc.assemble(warc.read_records(spark, folder))
+    kind = pages.schema["page_id"].dataType
+    return captures.select(
+        F.col("metadata.fields")["page-id"].cast(kind).alias("page_id"), F.col("response.bytes").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
+        F.col("metadata.fields")["repeats-page-id"].cast(kind).alias("refers_to"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted between separators in flat token files."""
+    blocks = token_files.token_blocks(_read(spark, tables_dir, "documents"))
+    return token_files.token_counts(blocks).select("doc_id", "n_tokens")
+
+
+def best_vector_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every 50th vector by rounded inner product, exactly."""
+    return maxscore.top_matches(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every 20th vector, found by counting collisions."""
+    return collision_search.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the known formats, and all spans."""
+    found = secrets.find(_read(spark, tables_dir, "documents"))
+    return found.select("doc_id", *[kind_count(F.col("base"), k).alias(f"n_{k}") for k in secrets.BASE_KINDS],
+                        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
