@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legiscope.session import job_dir
+from legiscope.session import job_dir, run_id
 
 END = "</w>"
 # Control characters that Python takes for white space and the tokenizer does not.
@@ -240,11 +240,11 @@ def frequent_words(docs: DataFrame, tokenizer: Tokenizer, most: int, text_col: s
 
 def ship(spark: SparkSession, data: np.ndarray) -> str:
     """Put a compiled lexicon into the shared folder and hand it to every executor; returns its file name."""
-    content = data.tobytes()
-    name = f"lexicon-{hashlib.sha256(content).hexdigest()[:16]}.bin"
+    # Executors keep the files of a session by name, so each lexicon gets its own.
+    name = f"lexicon-{run_id()}.bin"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{job_dir(spark, 'lexicon')}/{name}")
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
-    out.write(content)
+    out.write(data.tobytes())
     out.close()
     spark.sparkContext.addFile(path.toString())
     return name
