@@ -16,6 +16,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -131,6 +132,15 @@ def chunks(text: str) -> list[str]:
     return CHUNK.findall(text) if NOT_SPACE.search(text) else text.split()
 
 
+def words_of(chunk: str, findall) -> list[str]:
+    """The tokenizer's words in a chunk; plain words, with a comma or stop or without, need no pattern."""
+    if chunk.isalpha():
+        return [chunk]
+    if chunk[-1] in ",." and chunk[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return findall(chunk)
+
+
 # --- The lexicon ---------------------------------------------------------------------------------
 
 
@@ -229,7 +239,7 @@ def frequent_words(docs: DataFrame, tokenizer: Tokenizer, most: int, text_col: s
                 counts.update(chunks(normal_form(text or "")))
             found: Counter = Counter()
             for chunk, n in counts.items():
-                for word in words.findall(chunk):
+                for word in words_of(chunk, words.findall):
                     found[word] += n
             yield pd.DataFrame(found.items(), columns=["word", "n"])
 
@@ -274,12 +284,12 @@ class Encoder:
         own = set().union(*(part for parts in texts for part in parts if isinstance(part, list)))
         if len(self.known) > self.remembered:
             self.known.clear()
-        split = {chunk: self.words.findall(chunk) for chunk in own - self.known.keys()}
+        split = {chunk: words_of(chunk, self.words.findall) for chunk in own - self.known.keys()}
         words = list({w for found in split.values() for w in found})
-        ids = {w: np.array(found or self.tokenizer.merge(w), "<u4").tobytes()
+        ids = {w: array("I", found or self.tokenizer.merge(w)).tobytes()
                for w, found in zip(words, self.lexicon.find(words))}
         for chunk, found in split.items():
-            self.known[chunk] = b"".join(map(ids.__getitem__, found))
+            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
 
     def encode(self, texts, together: int = 2_000_000):
         """The ids of each text in order; about ``together`` characters are worked on at a time."""
