@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional '-', digits, optional '.' followed by digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A decimal number whose value is integral ('3', '3.0', '-12.000').
-INTEGRAL_PATTERN = r"^-?[0-9]+(\.0+)?$"
+INTEGRAL_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 
 
 def _c(col: Column | str) -> Column:

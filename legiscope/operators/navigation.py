@@ -274,6 +274,8 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
             rank = checkpointed
             if change is None or change < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     graph.unpersist()
     nodes.unpersist()
     # The fixed point sums to one; scale the last iterate onto that simplex.

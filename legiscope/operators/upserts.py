@@ -1,8 +1,9 @@
 """Incremental bill table: merge newly landed records into the stored state.
 
 The stored snapshot is a per-bill *state*: the winning feed record with its
-ordering key, the latest summary with its key and the latest homonym link
-with its key.  Summaries and links whose bill has not landed yet are kept as
+ordering key, the latest summary with its key and the latest link to each
+member the bill was found for.  Which of these links count is decided when the
+table is built, as a member may get a namesake later.  Summaries and links whose bill has not landed yet are kept as
 well, so a record landing in a later run still finds them.  Merging a run is
 a full outer join of the stored state with that run's candidates, keeping
 the greater key per component, so the result equals a rebuild over
@@ -28,7 +29,7 @@ STATE_SCHEMA = (
     "submit_dt: date, committee_name: string, proc_dt: date, general_result: string>, "
     "rec_key struct<processed: boolean, ingest_seq: bigint>, "
     "summary_key struct<page_id: bigint, item_pos: int>, summary string, "
-    "link_key bigint, link struct<politician_no: bigint, proposer: string, proposer_hj: string>")
+    "links array<struct<ingest_seq: bigint, politician_no: bigint, proposer: string, proposer_hj: string>>")
 
 
 def record_candidates(bill_docs: DataFrame) -> DataFrame:
@@ -48,18 +49,19 @@ def summary_candidates(items: DataFrame) -> DataFrame:
 
 
 def link_candidates(links: DataFrame) -> DataFrame:
-    return (links.groupBy("bill_no")
-            .agg(F.max("ingest_seq").alias("link_key"),
-                 F.max_by(F.struct("politician_no", "proposer", "proposer_hj"), "ingest_seq").alias("link")))
+    """The latest link of each bill and member, one list per bill (as long as the members found for it)."""
+    latest = links.groupBy("bill_no", "politician_no").agg(
+        F.max(F.struct("ingest_seq", "politician_no", "proposer", "proposer_hj")).alias("link"))
+    return latest.groupBy("bill_no").agg(F.array_sort(F.collect_list("link")).alias("links"))
 
 
-def new_state(bill_docs: DataFrame, items: DataFrame, homonym_links: DataFrame) -> DataFrame:
+def new_state(bill_docs: DataFrame, items: DataFrame, sponsor_hits: DataFrame) -> DataFrame:
     """The state built from one run's landings alone."""
     recs = record_candidates(bill_docs)
     sums = summary_candidates(items)
-    links = link_candidates(homonym_links)
+    links = link_candidates(sponsor_hits)
     return (recs.join(sums, "bill_no", "full").join(links, "bill_no", "full")
-            .select("bill_no", "rec", "rec_key", "summary_key", "summary", "link_key", "link"))
+            .select("bill_no", "rec", "rec_key", "summary_key", "summary", "links"))
 
 
 def _pick(newer_key, newer_val, older_key, older_val):
@@ -81,14 +83,24 @@ def merge_state(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
               F.col("s.summary_key")).alias("summary_key"),
         _pick(F.col("n.summary_key"), F.col("n.summary"), F.col("s.summary_key"),
               F.col("s.summary")).alias("summary"),
-        _pick(F.col("n.link_key"), F.col("n.link_key"), F.col("s.link_key"), F.col("s.link_key")).alias("link_key"),
-        _pick(F.col("n.link_key"), F.col("n.link"), F.col("s.link_key"), F.col("s.link")).alias("link"),
+        _latest_links(F.col("s.links"), F.col("n.links")).alias("links"),
     )
 
 
+def _latest_links(stored, fresh):
+    """Both lists together, the greater ``ingest_seq`` winning for each member."""
+    both = F.array_distinct(F.concat(F.coalesce(stored, F.array()), F.coalesce(fresh, F.array())))
+    newer = lambda link: F.exists(both, lambda x: (x["politician_no"] == link["politician_no"])
+                                  & (x["ingest_seq"] > link["ingest_seq"]))
+    return F.array_sort(F.filter(both, lambda link: ~newer(link)))
+
+
 def bill_table(state: DataFrame, member_info: DataFrame) -> DataFrame:
     """Project the state to the bill table (bills with a landed record only)."""
-    bills = state.where(F.col("rec").isNotNull()).select(
+    links = state.select("bill_no", F.explode("links").alias("l")).select("bill_no", "l.*")
+    latest = bill_ops.homonym_links(links, member_info).groupBy("bill_no").agg(
+        F.max_by(F.struct("politician_no", "proposer", "proposer_hj"), "ingest_seq").alias("link"))
+    bills = state.where(F.col("rec").isNotNull()).join(latest, "bill_no", "left").select(
         "bill_no", F.col("rec.raw_proposer").alias("proposer"),
         *[F.col(f"rec.{c}").alias(c) for c in RECORD_FIELDS if c != "raw_proposer"],
         "summary", "link")

@@ -15,7 +15,7 @@ from legiscope.operators import upserts
 from legiscope.operators.members import curate_members as curate_member_rows
 from legiscope.session import configure, job_dir, shared_dir
 from legiscope.sources import xml_pages
-from legiscope.sources.sinks import (append_documents, path_exists, read_latest, write_parquet,
+from legiscope.sources.sinks import (path_exists, read_latest, write_documents, write_parquet,
                                     write_snapshot)
 from legiscope.sources.tables import read_table
 
@@ -299,15 +299,15 @@ def curate_bills(spark: SparkSession, tables_dir: str, table_root: str | None =
                  document_store: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Build the typed bill table and write it to both sinks.
 
-    Writes a new snapshot of the bill table, appends the same rows to the
-    bill document store and writes the constraint report; returns the rows
+    Writes a new snapshot of the bill table, writes the same rows as a new
+    version of the bill document store and writes the constraint report; returns the rows
     read back from the snapshot.
     """
     b = BillPipeline(spark, tables_dir)
     root = shared_dir(spark) + "/legiscope"
     snapshot = write_snapshot(b.curated(), table_root or f"{root}/tables/bill")
     curated = spark.read.parquet(snapshot)
-    append_documents(curated, document_store or f"{root}/documents/bill")
+    write_documents(curated, document_store or f"{root}/documents/bill")
     out = out_dir or job_dir(spark, "curate_bills")
     write_parquet(quality.bill_violations(b.conformed(), curated), f"{out}/violations")
     return curated
@@ -391,11 +391,10 @@ def upsert_bills(spark: SparkSession, store_root: str, bill_docs: DataFrame, bil
     try:
         parsed = xml_pages.parse_pages(pages)
         items = xml_pages.page_items(parsed)
-        links = ops.homonym_links(sponsor_hits, member_info)
         bill_docs.write.mode("append").parquet(f"{root}/raw/bill_docs")
         sponsor_hits.write.mode("append").parquet(f"{root}/raw/sponsor_hits")
         items.write.mode("append").parquet(f"{root}/raw/bill_items")
-        fresh = upserts.new_state(bill_docs, items, links)
+        fresh = upserts.new_state(bill_docs, items, sponsor_hits)
         stored = read_latest(spark, f"{root}/state", upserts.STATE_SCHEMA)
         state_path = write_snapshot(upserts.merge_state(stored, fresh), f"{root}/state")
         pages.select("request_id", "page_no", "page_id").write.mode("append").parquet(f"{root}/raw/pages")

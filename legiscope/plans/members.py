@@ -9,7 +9,7 @@ from legiscope.functions import percent_encode
 from legiscope.operators import members as ops
 from legiscope.operators import quality
 from legiscope.session import configure, job_dir, shared_dir
-from legiscope.sources.sinks import (append_documents, read_latest, write_parquet,
+from legiscope.sources.sinks import (read_latest, write_documents, write_parquet,
                                     write_snapshot)
 from legiscope.sources.tables import read_table
 
@@ -117,15 +117,15 @@ def curate_members(spark: SparkSession, tables_dir: str, table_root: str | None
                    document_store: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Build the typed member table and write it to both sinks.
 
-    Writes a new snapshot of the member table, appends the same rows to the
-    member document store and writes the constraint report; returns the
+    Writes a new snapshot of the member table, writes the same rows as a new
+    version of the member document store and writes the constraint report; returns the
     rows read back from the snapshot.
     """
     info, detail = _tables(spark, tables_dir)
     root = shared_dir(spark) + "/legiscope"
     snapshot = write_snapshot(ops.curate_members(info, detail), table_root or f"{root}/tables/member")
     members = spark.read.parquet(snapshot)
-    append_documents(members, document_store or f"{root}/documents/member")
+    write_documents(members, document_store or f"{root}/documents/member")
     out = out_dir or job_dir(spark, "curate_members")
     write_parquet(quality.member_violations(ops.member_pairs_as_rows(info, detail)), f"{out}/violations")
     return members

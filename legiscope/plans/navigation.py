@@ -164,7 +164,7 @@ def top_next_for_member(spark: SparkSession, tables_dir: str, member: str | None
 def related_members_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each member's five most frequent next members, from raw log lines.
 
-    Writes every pair count as a headerless CSV result and the rejected
+    Writes every pair count, also as a headerless CSV result, and the rejected
     lines with their reason, then ranks from the written counts.  The log
     is scanned once: one aggregate holds both the pair counts and the
     distinct rejected lines, and is kept only for the two writes.
@@ -173,10 +173,11 @@ def related_members_batch(spark: SparkSession, tables_dir: str, out_dir: str | N
     combined = nav.counts_and_rejects(_parsed_log(spark, tables_dir)).persist()
     try:
         write_parquet(nav.rejects_of(combined), f"{out}/rejects")
-        write_csv(nav.counts_of(combined), f"{out}/pair_counts")
+        write_parquet(nav.counts_of(combined), f"{out}/counts")
     finally:
         combined.unpersist()
-    counts = spark.read.schema("src string, dst string, cnt bigint").csv(f"{out}/pair_counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    write_csv(counts, f"{out}/pair_counts")
     return nav.top_next(counts, 5)
 
 
@@ -186,8 +187,8 @@ def related_members_normalized(spark: SparkSession, tables_dir: str) -> DataFram
     The same member written with a compatibility ideograph and with its
     canonical character counts as one member on both sides of a pair.
     """
-    valid = nav.valid_transitions(_parsed_log(spark, tables_dir))
-    return nav.top_next(nav.transition_counts(nav.fold_labels(valid.select("src", "dst"))), 5)
+    folded = nav.fold_labels(_counts(spark, tables_dir))
+    return nav.top_next(folded.groupBy("src", "dst").agg(F.sum("cnt").alias("cnt")), 5)
 
 
 def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,9 +88,7 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
 def shuffle_partitions(spark: SparkSession, n: int):
     """Plan the queries run inside the block with ``n`` shuffle partitions.
 
-    For a streaming query this fixes the number of state partitions, which
-    its checkpoint then keeps for good.  The session's value is restored
-    afterwards.
+    The session's value is restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
@@ -99,8 +97,3 @@ def shuffle_partitions(spark: SparkSession, n: int):
         yield
     finally:
         spark.conf.set(key, before)
-
-
-def state_partitions(spark: SparkSession, per_core: int = 2) -> int:
-    """State partitions for a new streaming query: a few per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism * per_core)

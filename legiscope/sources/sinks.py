@@ -20,9 +20,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headerless CSV result; one file only when asked (it serialises the write)."""
+    """Headerless CSV result, white space in values kept; one file only when asked (it serialises the write)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    out.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def append_documents(df: DataFrame, path: str) -> None:
@@ -30,6 +31,13 @@ def append_documents(df: DataFrame, path: str) -> None:
     df.write.mode("append").json(path)
 
 
+def write_documents(df: DataFrame, root: str) -> str:
+    """Write a table as a new version of a document store (JSON lines) and return its path."""
+    path = version_path(root, run_id())
+    df.write.json(path)
+    return path
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,8 +12,8 @@ One streaming query reads new log files; every micro-batch is handled by
 * the overall top five and every member's top five are recomputed from it.
 
 Exactly once: the checkpoint records which files each batch read.  A
-replayed batch whose snapshot is already complete is skipped; one whose
-snapshot never completed is rewritten.  Readers take the newest snapshot
+replayed batch whose snapshot is already complete only publishes its
+rankings if they are missing; one whose snapshot never completed is rewritten.  Readers take the newest snapshot
 with the committer's ``_SUCCESS`` marker, so they never see a partial one,
 and no snapshot is removed before a newer one is complete.
 """
@@ -36,12 +36,14 @@ def version_name(batch_id: int) -> str:
 
 def read_access_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "access_log*.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """New access-log files landing in ``source_dir`` as a stream of lines."""
-    reader = (spark.readStream.schema("log_file string, line string")
-              .option("pathGlobFilter", file_glob))
+    """New access-log files landing in ``source_dir`` as a stream of lines.
+
+    ``file_glob`` may match files or folders of part files.
+    """
+    reader = spark.readStream.schema("log_file string, line string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 class TransitionTotals:
@@ -70,6 +72,9 @@ class TransitionTotals:
         spark = batch.sparkSession
         snapshot = sinks.version_path(self.totals_root, version_name(batch_id))
         if sinks.is_complete(spark, snapshot):
+            # A run may have ended after the totals and before the rankings.
+            if not sinks.is_complete(spark, sinks.version_path(f"{self.root}/top", version_name(batch_id))):
+                self._publish_rankings(spark, batch_id)
             return
         if batch.isEmpty():
             return
@@ -85,11 +90,15 @@ class TransitionTotals:
             delta = spark.read.parquet(f"{self.root}/batch_counts/{tag}")
             totals = nav.merge_counts(self._previous(spark, batch_id), delta, admit_new=True)
             sinks.write_snapshot(totals, self.totals_root, version_name(batch_id))
-            published = spark.read.schema(TOTALS_SCHEMA).parquet(snapshot)
-            sinks.write_snapshot(top_rankings(published), f"{self.root}/top", version_name(batch_id))
+            self._publish_rankings(spark, batch_id)
         finally:
             combined.unpersist()
 
+    def _publish_rankings(self, spark: SparkSession, batch_id: int) -> None:
+        version = version_name(batch_id)
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(sinks.version_path(self.totals_root, version))
+        sinks.write_snapshot(top_rankings(totals), f"{self.root}/top", version)
+
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True,
               interval: str = "10 seconds"):
         writer = (stream.writeStream.foreachBatch(self)

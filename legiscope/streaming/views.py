@@ -33,10 +33,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def read_view_stream(spark: SparkSession, source_dir: str, file_glob: str = "page_views*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(VIEW_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(VIEW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def dedup_views(stream: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ class KeyedChangelog:
     and a key's value is their sum; otherwise a row carries the key's new
     value and the newest batch wins.  A batch therefore costs in proportion
     to what it changed, not to the size of the table; readers combine the
-    log with one aggregate (periodic compaction keeps that short).
+    log with one aggregate.
     """
 
     def __init__(self, root: str, keys: list[str], value: str, schema: str, additive: bool = False):
