@@ -60,17 +60,18 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
 def fill_budget(sizes: list[int], counts: list[int], budget: int, widest: int = 1 << 22) -> list[int]:
     """How many documents of each size to take so that their words come nearest to ``budget``.
 
-    Each size first gives the same share of its documents, rounded down.  The
-    gap left is narrowed with single documents, largest first, to at most
-    ``widest`` words and closed by a bounded knapsack: bit w of a table is set
-    if w words can be reached with the sizes seen so far.
+    All but a last stretch of the budget is met by taking the same share of
+    each size, rounded down.  What is left is narrowed with single documents,
+    largest first, to at most ``widest`` words and closed by a bounded
+    knapsack: bit w of a table is set if w words can be reached with the sizes
+    seen so far.
     """
     total = sum(s * c for s, c in zip(sizes, counts))
     budget = min(budget, total)
-    taken = [c * budget // total if total else 0 for c in counts]
+    window = min(widest, 4 * max(sizes, default=0) + 1)
+    taken = [c * max(0, budget - window) // total if total else 0 for c in counts]
     gap = budget - sum(s * t for s, t in zip(sizes, taken))
     order = sorted((i for i, s in enumerate(sizes) if s > 0), key=lambda i: -sizes[i])
-    window = min(widest, 4 * max(sizes, default=0) + 1)
     for i in order:
         more = min(counts[i] - taken[i], max(0, gap - window) // sizes[i])
         taken[i] += more

@@ -144,14 +144,17 @@ def shape(token: str) -> str:
 def features(run: Run) -> list[list[str]]:
     """What the model sees of each token: its shape and those beside it, and the words around the run."""
     shapes = ["<", *map(shape, run.tokens), ">"]
+    total = sum(c.isdigit() for t in run.tokens for c in t)
+    cue = "before " + run.before.lower().strip(".,:;")
     out = []
     for i, token in enumerate(run.tokens):
         n = sum(c.isdigit() for c in token)
         kinds = "".join(sorted(set(re.sub("[0-9]+", "9", re.sub("[^\\W\\d_]+", "x", token)))))
-        total = sum(c.isdigit() for t in run.tokens for c in t)
         out.append(["bias", "shape " + shapes[i + 1], "last " + shapes[i], "next " + shapes[i + 2],
                     f"digits {min(n, 20)}", "marks " + kinds[:12], f"run {min(total, 24)} of {min(len(run.tokens), 7)}",
-                    "before " + run.before.lower().strip(".,:;") if i == 0 else "inside"])
+                    f"total {min(total, 20)}", "starts " + shapes[i + 1][:1],
+                    "letters" if any(map(str.isalpha, token)) else "no letters",
+                    "one" if len(run.tokens) == 1 else "several", cue, f"first {cue}" if i == 0 else "inside"])
     return out
 
 

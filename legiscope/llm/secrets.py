@@ -75,11 +75,17 @@ def upper_tail(z: Column) -> Column:
 
 
 def evenness(letters: Column, n: Column, size: int) -> Column:
-    """Chi-squared test that all letters of an alphabet are equally likely, exact in mean and variance."""
+    """Chi-squared test that all letters of an alphabet are equally likely.
+
+    Short strings leave most letters out, so the degrees of freedom are those
+    that give the statistic's exact mean and variance; a cube root makes it
+    nearly normal.
+    """
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, letter: total + F.pow(
         F.size(F.filter(letters, lambda x: x == letter)).cast("double"), F.lit(2.0)))
     chi = squares * size / n - n
-    return upper_tail((chi - (size - 1)) / F.sqrt(2.0 * (size - 1) * (n - 1) / n))
+    spread = 2 / (9 * (size - 1) * n / (n - 1))
+    return upper_tail((F.pow(chi / (size - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
 
 
 def switches(places: Column, n: Column, size: int) -> Column:
@@ -112,11 +118,12 @@ def regularity(text: Column) -> Column:
         letters = F.filter(F.split(plain, ""), lambda c: c != "")
         n = F.length(plain).cast("double")
         places = F.transform(letters, lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-        logs = [F.log(F.greatest(p, F.lit(1e-12))) for p in (
-            evenness(letters, n, len(alphabet)), switches(places, n, len(alphabet)), neighbours(places, n))]
-        # Fisher's method: minus the sum of logs is half a chi-squared value with six degrees of freedom.
-        half = -(logs[0] + logs[1] + logs[2])
-        out = F.when(text.rlike(pattern), F.exp(-half) * (1 + half + half * half / 2)).otherwise(out)
+        # The two tests of order go together, so the smaller of them counts, doubled.
+        order = F.least(F.lit(1.0), 2 * F.least(switches(places, n, len(alphabet)), neighbours(places, n)))
+        # Fisher's method: minus the sum of logs is half a chi-squared value with four degrees of freedom.
+        half = -(F.log(F.greatest(evenness(letters, n, len(alphabet)), F.lit(1e-12)))
+                 + F.log(F.greatest(order, F.lit(1e-12))))
+        out = F.when(text.rlike(pattern), F.exp(-half) * (1 + half)).otherwise(out)
     return out
 
 
