@@ -5,13 +5,13 @@ Most words of a collection are a few frequent ones, so their ids are looked up
 instead of merged again.  The frequent words are compiled into a minimal
 acyclic transducer: an automaton that shares beginnings and endings, whose arcs
 add up to the word's number and so to its ids.  It is a few flat arrays in one
-file, which every worker memory-maps.  Words outside it are merged exactly.
+file, which every worker memory-maps.  Words outside it are merged exactly, by
+the tokenizer's own merge table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import os
 import re
@@ -23,13 +23,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
+import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.models import BPE
 
 from legiscope.session import job_dir, run_id
 
-END = "</w>"
 # Control characters that Python takes for white space and the tokenizer does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -48,76 +49,34 @@ def byte_letters() -> list[str]:
 
 @dataclass
 class Tokenizer:
-    """What a tokenizer file says: words, merges and the pattern that splits texts."""
+    """What a tokenizer file says: tokens, merges and the pattern that splits texts."""
 
     tokens: list[str]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    letters: list[int]
-    last_letters: list[int]
+    merges: BPE
+    letters: dict[int, str]
     added: dict[str, int]
     pattern: str
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word: merge the neighbours of lowest rank, leftmost first, until none is left."""
-        data = word.encode("utf-8")
-        ids = [self.letters[b] for b in data[:-1]] + [self.last_letters[data[-1]]]
-        if len(ids) > LONG_WORD:
-            return self._merge_long(ids)
-        rank = self.merges.get
-        ranks = [rank(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) is not NO_MERGE:
-            i = ranks.index(best)
-            ids[i:i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((ids[i - 1], ids[i]), NO_MERGE)
-            if i < len(ranks):
-                ranks[i] = rank((ids[i], ids[i + 1]), NO_MERGE)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a queue of pairs, whose cost stays near linear in the word's length."""
-        after = [*range(1, len(ids)), -1]
-        before = [-1, *range(len(ids) - 1)]
-        queue = [(m[0], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if (m := self.merges.get(pair))]
-        heapq.heapify(queue)
-        while queue:
-            _, i, pair = heapq.heappop(queue)
-            j = after[i]
-            if j < 0 or (ids[i], ids[j]) != pair:
-                continue
-            ids[i], ids[j] = self.merges[pair][1], -1
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (m := self.merges.get((ids[left], ids[right]))):
-                    heapq.heappush(queue, (m[0], left, (ids[left], ids[right])))
-        return [i for i in ids if i >= 0]
+        """Ids of one word: its bytes, merged by rank until no pair of neighbours has one."""
+        return [t.id for t in self.merges.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))]
 
     def decode(self, ids) -> str:
         """Tokens joined by spaces, word ends kept: the file names no decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-NO_MERGE = (1 << 31, -1)
-LONG_WORD = 200
-
-
 def load_tokenizer(path: str) -> Tokenizer:
     """Read a ``tokenizers`` file of the kind with word ends and lower case."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    vocab, merges = spec["model"]["vocab"], {}
-    for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]):
-        merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+    vocab = spec["model"]["vocab"]
     added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     tokens = [""] * (1 + max([*vocab.values(), *added.values()]))
     for token, i in [*vocab.items(), *added.items()]:
         tokens[i] = token
-    letters = byte_letters()
     pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-    return Tokenizer(tokens, merges, [vocab[c] for c in letters], [vocab[c + END] for c in letters], added, pattern)
+    return Tokenizer(tokens, tokenizers.Tokenizer.from_file(path).model, dict(enumerate(byte_letters())), added, pattern)
 
 
 def normal_form(text: str) -> str:
