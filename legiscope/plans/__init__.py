@@ -11,8 +11,8 @@ import inspect
 def jobs() -> dict:
     """Every job that needs only a session and a folder of landed tables."""
     from legiscope.plans import (bills, connectors, members, navigation, pledges, scorecard, streams,
-                                 text, views)
-    modules = (navigation, views, streams, bills, members, text, pledges, scorecard)
+                                 text, views, visitors)
+    modules = (navigation, views, streams, bills, members, text, pledges, scorecard, visitors)
     found = {}
     for module in modules:
         for name, fn in vars(module).items():

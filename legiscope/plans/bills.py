@@ -8,6 +8,7 @@ curated bill table (snapshot + document store) and its constraint report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legiscope.operators import bills as ops
 from legiscope.operators import quality
@@ -86,6 +87,16 @@ unresolved AS (
   FROM sponsored WHERE politician_no IS NULL AND proposer_kind = '의원')
 """
 
+PENDING_BACKLOG_SQL = BILLS_SQL + """
+, b AS (SELECT * FROM union_b WHERE propose_dt IS NOT NULL AND NOT (feed = 'processed' AND proc_dt IS NULL)),
+months AS (SELECT last_day(m::DATE) AS month_end FROM (
+  SELECT unnest(generate_series(date_trunc('month', min(propose_dt))::TIMESTAMP,
+                                greatest(max(propose_dt), max(proc_dt))::TIMESTAMP, INTERVAL 1 MONTH)) AS m FROM b))
+SELECT month_end, committee_name, count(*)::BIGINT AS pending, avg(month_end - propose_dt) AS avg_age_days,
+       max(month_end - propose_dt)::INT AS oldest_days
+FROM months JOIN b ON propose_dt <= month_end AND (proc_dt IS NULL OR proc_dt > month_end) GROUP BY 1, 2
+"""
+
 CONFORM_BILLS_SQL = BILLS_SQL + """
 SELECT ingest_seq, feed, bill_no, bill_name, proposer, proposer_kind, propose_dt, submit_dt,
        committee_name, proc_dt, general_result FROM conformed
@@ -231,6 +242,26 @@ class BillPipeline:
         return ops.curate(self.sponsored(), self.summaries())
 
 
+def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills pending before each committee at every month's end, with their mean and largest age.
+
+    Bills are first counted by the months in which they were proposed and
+    decided, so what is spread over the months does not grow with the bills.
+    """
+    bills = BillPipeline(spark, tables_dir).union().where(
+        "propose_dt IS NOT NULL AND NOT (feed = 'processed' AND proc_dt IS NULL)")
+    latest = bills.select(F.last_day(F.greatest(F.max("propose_dt"), F.max("proc_dt")))).scalar()
+    until = F.coalesce(F.last_day(F.add_months("proc_dt", -1)), latest)
+    spells = bills.groupBy("committee_name", F.last_day("propose_dt").alias("from"), until.alias("until")).agg(
+        F.count("*").alias("n"), F.min("propose_dt").alias("oldest"), F.sum(F.unix_date("propose_dt")).alias("days"))
+    months = F.transform(F.sequence(F.trunc("from", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH")),
+                         F.last_day)
+    ends = spells.where(F.col("from") <= F.col("until")).withColumn("month_end", F.explode(months))
+    return ends.groupBy("month_end", "committee_name").agg(
+        F.sum("n").alias("pending"), (F.unix_date("month_end") - F.sum("days") / F.sum("n")).alias("avg_age_days"),
+        F.date_diff("month_end", F.min("oldest")).alias("oldest_days"))
+
+
 def conform_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed bill record as typed bill columns."""
     return BillPipeline(spark, tables_dir).conformed()

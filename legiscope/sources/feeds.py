@@ -94,14 +94,15 @@ def fetch_pages(manifest: DataFrame, transport: HttpTransport, operation: str,
 
 
 def replay_pages(manifest: DataFrame, archive: DataFrame) -> DataFrame:
-    """Serve manifest pages from recorded responses (first fetch of each page).
+    """Serve manifest pages from recorded responses (the first good response to each page).
 
     ``archive`` has ``request_id``, ``page_no``, ``page_id``, ``fetched_at``
     and ``body``.  A page missing from the archive comes back with status 404
-    and no body, so gaps stay visible.
+    and no body, so gaps stay visible.  A response is good when it states a
+    total; an error response is served only where no good one was recorded.
     """
-    first = (archive.groupBy("request_id", "page_no")
-             .agg(F.min_by(F.struct("fetched_at", "body"), "page_id").alias("r")))
+    first = (response_total(archive).groupBy("request_id", "page_no")
+             .agg(F.min_by(F.struct("fetched_at", "body"), F.struct(F.col("total").isNull(), "page_id")).alias("r")))
     joined = manifest.join(first, ["request_id", "page_no"], "left")
     return joined.select("request_id", "page_no", "query", F.col("r.fetched_at").alias("fetched_at"),
                          F.when(F.col("r").isNull(), F.lit(404)).otherwise(F.lit(200)).alias("status"),
