@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
+from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
@@ -88,9 +90,15 @@ class Grammar:
 
     words: dict[str, str] = field(default_factory=dict)
     beginnings: dict[str, str] = field(default_factory=dict)
+    lengths: list[int] = field(default_factory=list)
     weights: dict[tuple, float] = field(default_factory=lambda: {f: hand_weight(f) for f in FINALS})
     bias: float = -2.5
 
+    def add_insult(self, name: str) -> None:
+        """Take a word as an insult, or all words with a beginning, which is marked with ``*``."""
+        (self.beginnings if name.endswith("*") else self.words).setdefault(name.rstrip("*"), "insult")
+        self.lengths = sorted(set(map(len, self.beginnings)))
+
     def scanner(self):
         """Finds where a clause worth reading may be; most texts have none."""
         found = ahocorasick.Automaton()
@@ -103,8 +111,8 @@ class Grammar:
     def word_class(self, word: str) -> str | None:
         if word in self.words:
             return self.words[word]
-        for n in range(SHORTEST, min(len(word), LONGEST + 1)):
-            if word[:n] in self.beginnings:
+        for n in self.lengths:
+            if n <= len(word) and word[:n] in self.beginnings:
                 return self.beginnings[word[:n]]
         return None
 
@@ -141,8 +149,8 @@ def clause_score(grammar: Grammar, found: Counter) -> float:
     return float(1 / (1 + np.exp(-total)))
 
 
-# Lengths of learned word beginnings.
-SHORTEST, LONGEST = 4, 6
+# Letters a learned word beginning has at least; it may be as long as the words.
+SHORTEST = 4
 
 
 def first_shingle(text: str | None) -> int:
@@ -167,20 +175,40 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return written(one.select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity_sample")
 
 
-def names_of(text: str | None) -> set[str]:
-    """The words of a text and their beginnings, the latter marked with ``*``."""
-    words = set(WORD.findall((text or "").lower()))
-    return words | {w[:n] + "*" for w in words for n in range(SHORTEST, min(len(w), LONGEST + 1))}
+def shared_beginnings(words: DataFrame, least_texts: int) -> set[str]:
+    """The beginnings at which words part, if the words under them may be in ``least_texts`` texts.
+
+    ``words`` has ``name`` and ``texts``.  Any other beginning is in the same
+    texts as a longer one or a whole word, so there are fewer than words,
+    however long those are.
+    """
+
+    def part(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("name")
+        names, so_far = group["name"].tolist(), [0, *group["texts"].cumsum()]
+        found = {commonprefix(pair) for pair in zip(names, names[1:])}
+        texts = lambda b: so_far[bisect_left(names, b + chr(0x10FFFF))] - so_far[bisect_left(names, b)]
+        return pd.DataFrame({"name": [b for b in found if texts(b) >= least_texts]}, dtype=object)
 
+    # Words with the same first letters fit in one task: there is one row per word of the sample.
+    long_enough = words.where(F.length("name") >= SHORTEST)
+    found = long_enough.groupBy(F.substring("name", 1, SHORTEST)).applyInPandas(part, "name string")
+    return {r.name for r in found.collect()}
 
-def texts_with(texts: DataFrame, names: set[str] | None = None) -> DataFrame:
-    """``(name, texts)``: how many texts have each name, or each of ``names``."""
+
+def texts_with(texts: DataFrame, beginnings: set[str] = frozenset(), names: set[str] | None = None) -> DataFrame:
+    """``(name, texts)``: how many texts have each word and each of ``beginnings``, the latter marked with ``*``.
+
+    With ``names`` only those are counted.
+    """
+    lengths = sorted(set(map(len, beginnings)))
 
     def count(batches):
         for batch in batches:
             counts = Counter()
             for text in batch["text"]:
-                own = names_of(text)
+                words = set(WORD.findall((text or "").lower()))
+                own = words | {w[:n] + "*" for w in words for n in lengths if n <= len(w) and w[:n] in beginnings}
                 counts.update(own if names is None else own & names)
             yield pd.DataFrame(counts.items(), columns=["name", "texts"])
 
@@ -205,16 +233,17 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     if len(size) < 2:
         return grammar
     # Both lists are bounded by the words of the sample's toxic texts.
-    toxic = {r.name: r.texts for r in texts_with(sample.where("toxic = 1")).where(
+    beginnings = shared_beginnings(texts_with(sample.where("toxic = 1")), least_texts)
+    toxic = {r.name: r.texts for r in texts_with(sample.where("toxic = 1"), beginnings).where(
         F.col("texts") >= least_texts).collect()}
-    clean = {r.name: r.texts for r in texts_with(sample.where("toxic = 0"), set(toxic)).collect()}
+    clean = {r.name: r.texts for r in texts_with(sample.where("toxic = 0"), beginnings, set(toxic)).collect()}
     share = size[1] / (size[0] + size[1])
     enough = np.log(max(len(toxic), 1) / 0.001) / -np.log(share)
     odds = purity / (1 - purity)
     pure = {name: n for name, n in toxic.items()
             if n >= enough and n / size[1] >= odds * (clean.get(name, 0) + 0.05) / size[0]}
     for name in choose_insults(pure):
-        (grammar.beginnings if name.endswith("*") else grammar.words).setdefault(name.rstrip("*"), "insult")
+        grammar.add_insult(name)
     return fit_weights(grammar, sample)
 
 
@@ -228,7 +257,7 @@ def choose_insults(pure: dict[str, int]) -> list[str]:
     chosen: list[str] = []
     for name in sorted(pure, key=lambda n: (len(n.rstrip("*")), not n.endswith("*"), n)):
         stem = name.rstrip("*")
-        if stem in chosen or any(stem[:n] + "*" in chosen for n in range(SHORTEST, len(stem) + 1)):
+        if stem in chosen or any(c.endswith("*") and stem.startswith(c[:-1]) for c in chosen):
             continue
         longer = [n for n, texts in pure.items() if n.startswith(stem) and texts >= 0.9 * pure[name]]
         words = [n for n in longer if not n.endswith("*")]
