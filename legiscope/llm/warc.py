@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, pages_pe
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     shared = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     beside = shared | {"WARC-Concurrent-To": own}
-    host = F.coalesce(F.parse_url(F.col("url"), F.lit("HOST")), F.lit("unknown"))
+    host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit("unknown"))
     request = _record({"WARC-Type": F.lit("request"), **beside,
                        "WARC-Record-ID": _record_id("request", F.col("page"), F.col("digest")),
                        "Content-Type": F.lit("application/http;msgtype=request")},

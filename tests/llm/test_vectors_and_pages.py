@@ -49,6 +49,15 @@ def test_searches_of_few_or_no_vectors(spark):
     assert maxscore.top_matches(few.limit(0), every, 5).count() == collision_search.nearest(few.limit(0), every, 5).count() == 0
 
 
+def test_archives_keep_pages_with_malformed_urls(spark):
+    urls = ["http://example.com/a|b", "http://example.com/?q={x}", "http://example.com/100%", "http://[::1", "http://example.com/"]
+    pages = spark.createDataFrame([(i, u, f"<p>{i}</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
+    warc.write_archives(pages, folder)
+    captures = warc.assemble(warc.read_records(spark, folder)).collect()
+    assert {int(c.metadata.fields["page-id"]): c.response.url for c in captures} == dict(enumerate(urls))
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a</p>", "<p>a</p>", "", None, "WARC/1.1\r\n\r\n\r\nWARC-Type: response\r\n", "é" * 50_000, "<p>a</p>"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://example.com/{i} x\r\n", h, "kept") for i, h in enumerate(html)]
