@@ -5,8 +5,8 @@ documents: whole passes over the source first, then, for what remains, a
 choice of documents whose sizes add up to it.  That choice is a subset-sum
 problem, solved on counts: documents are counted by size, each size gives an
 equal share of its documents, and a bounded-knapsack table over the sizes left
-fills the last gap.  Which documents of a size are taken follows a seeded hash,
-so reruns agree.
+fills the last gap.  Which documents of a size are taken follows a seeded hash
+of their ids and texts, so reruns agree however the table is split.
 """
 
 from __future__ import annotations
@@ -29,6 +29,13 @@ def word_count(text):
     return F.coalesce(F.when(trimmed == "", F.lit(0)).otherwise(spaces + 1), F.lit(0)).cast("long")
 
 
+def content(docs: DataFrame, text_col: str):
+    """Hashes of a row's text and of the whole row, which do not depend on where the row is stored."""
+    # Maps have no hash of their own.
+    whole = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]
+    return F.struct(F.xxhash64(F.col(text_col)).alias("text"), F.xxhash64(*whole).alias("whole"))
+
+
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Add ``target`` to ``source`` and ``source_size``.
 
@@ -104,17 +111,19 @@ def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     ``choose`` for the settings and the odd cases.
     """
     rows, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                     word_count(F.col(text_col)).alias("size")), "mixing_rows")
+                                     word_count(F.col(text_col)).alias("size"),
+                                     content(docs, text_col).alias("content")), "mixing_rows")
     return choose(rows, row, **settings).drop(row)
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         **settings) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with unchanged columns."""
-    size, times = free_name(docs, "mix_size"), free_name(docs, "mix_copy")
-    rows, row = numbered(docs.withColumn(size, word_count(F.col(text_col))), "mixing_rows")
+    size, times, key = (free_name(docs, c) for c in ("mix_size", "mix_copy", "mix_content"))
+    rows, row = numbered(docs.withColumns({size: word_count(F.col(text_col)), key: content(docs, text_col)}),
+                         "mixing_rows")
     chosen = choose(rows.select(row, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                F.col(size).alias("size")), row, **settings)
+                                F.col(size).alias("size"), F.col(key).alias("content")), row, **settings)
     taken = chosen.where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias(times))
     taken = rows.join(taken, row).withColumn(times, F.explode(times))
     return taken.select(*docs.columns)
@@ -122,14 +131,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 
 def choose(rows: DataFrame, row: str, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
            most: float = 2.0, seed: int = 42) -> DataFrame:
-    """Decide ``copies`` for rows with ``doc_id``, ``source``, ``size`` and a row number.
+    """Decide ``copies`` for rows with ``doc_id``, ``source``, ``size``, ``content`` and a row number.
 
     The mix holds ``share`` times all words; see ``source_targets`` for
     ``weights`` and ``most``.  A document without words costs nothing and is
     taken once.  A missing source is a source of its own; repeated rows are
-    separate documents.
+    separate documents, and only they are told apart by row number.
     """
-    rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", row))
+    rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "content.text"))
     rows = rows.withColumn("slice", F.pmod(F.shiftright("order", 40), F.lit(SLICES)).cast("int"))
     # One row per source, size and slice: what the counts below are made of.
     counted = written(rows.groupBy("source", "size", "slice").agg(F.count("*").alias("n")), "mixing_counts")
@@ -157,9 +166,9 @@ def choose(rows: DataFrame, row: str, weights: tuple[float, ...] = (5, 2, 1), sh
         F.greatest(F.lit(0), F.least("n", F.col("taken") - F.col("before"))).alias("more"))
     chosen = rows.alias("r").join(slices.alias("s"), F.expr(
         "r.source <=> s.source and r.size = s.size and r.slice = s.slice")).select(
-        row, "doc_id", "r.source", "r.size", "r.slice", "order", "n", "passes", "more")
+        row, "doc_id", "r.source", "r.size", "r.slice", "order", "content.whole", "n", "passes", "more")
     whole = chosen.where("more = 0 or more = n").withColumn("extra", (F.col("more") > 0).cast("int"))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("order", row))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("order", "whole", row))
     split = chosen.where("more > 0 and more < n").withColumn("extra", (rank <= F.col("more")).cast("int"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("passes") + F.col("extra")).alias("copies")
     chosen = whole.unionByName(split).select(row, "doc_id", "source", "size", copies)
