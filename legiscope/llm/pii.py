@@ -7,9 +7,10 @@ shape and the words around them.  A linear-chain conditional random field
 learns that from a small table of labelled sentences and labels runs of tokens,
 decoded by the Viterbi algorithm for many runs at a time.
 
-Only tokens with a digit or an @ can be personal data here.  A token without
-either has one possible label, which cuts the chain: each run between such
-tokens is decoded by itself, with the same result as the whole text.
+Numbers and accounts are looked for in runs of tokens with a digit or an @,
+names of people and addresses in runs that hold a capitalised word.  Tokens
+outside the runs have one possible label, which cuts the chain: each run is
+decoded by itself, with the same result as the whole text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from legiscope.llm.tables import free_name
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "id")
+WORD_KINDS = ("name", "address")
+KINDS = (*BASE_KINDS, "iban", "id", *WORD_KINDS)
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -91,21 +93,31 @@ def pattern_spans(text: str | None) -> tuple[list[Span], list[tuple[int, int]]]:
 
 SPACE = re.compile(r"\s")
 DIGITS = re.compile("[0-9]+")
+EDGES = " .,;:!?\"'()[]{}<>|"
+# Capitalised words in a row, with house numbers and postcodes, and small words as in "Rue de la Paix" between them.
+CAPITALS = "".join(c for c in map(chr, range(0x10000)) if c.isupper())
+CAPITALISED = rf"""["'(\[<“„«]*[{CAPITALS}]\S*"""
+SMALL = "(?:van|von|der|den|de|la|le|las|los|du|des|del|di|da|of|the|y|zu|zum|am|an)"
+# A sentence ends a run; a full stop after up to three letters may belong to a title or an initial, if the line goes on.
+GOES_ON = r"(?<![!?:])(?<![^\W\d_]{4}\.)(?!(?<=\.)[ \t]*\n)"
+WORD_RUN = re.compile(rf"(?<!\S)(?:[0-9]\S*\s+){{0,2}}{CAPITALISED}(?:{GOES_ON}\s+(?:{SMALL}\s+){{0,2}}(?:{CAPITALISED}|[0-9]\S*))*")
+TOKEN = re.compile(r"\S+")
 
 
 @dataclass
 class Run:
-    """Neighbouring tokens with a digit or an @, and the words before and after them."""
+    """Neighbouring tokens that may be personal data, and the words before and after them."""
 
     text: int
     tokens: list[str]
     spans: list[tuple[int, int]]
     before: str
     after: str
+    words: bool = False
 
 
 def token_runs(text: str | None, number: int, digits: list[tuple[int, int]]) -> list[Run]:
-    """Every run of text ``number``; ``digits`` are the stretches where its digits are."""
+    """Every run of tokens with a digit or an @; ``digits`` are the stretches where the text's digits are."""
     text = text or ""
     starts = [m.start() for s, e in digits for m in DIGITS.finditer(text, s, e)]
     at = text.find("@")
@@ -135,6 +147,44 @@ def token_runs(text: str | None, number: int, digits: list[tuple[int, int]]) ->
     return runs
 
 
+def word_runs(text: str | None, number: int) -> list[Run]:
+    """Every run of text ``number`` that holds a capitalised word."""
+    text, runs = text or "", []
+    for found in WORD_RUN.finditer(text):
+        start, end = found.span()
+        spans = [m.span() for m in TOKEN.finditer(text, start, end)]
+        runs.append(Run(number, [text[s:e] for s, e in spans], spans, (text[max(0, start - 40):start].split() or [""])[-1],
+                        (text[end:end + 40].split() or [""])[0], words=True))
+    return runs
+
+
+def form(token: str) -> str:
+    """How a token is written: a number, an initial, capitals, a capitalised or a small word, or with odd marks."""
+    word = token.strip(EDGES)
+    if word[:1].isdigit():
+        return "9"
+    if not word.replace("-", "").replace("'", "").replace("’", "").replace(".", "").isalpha():
+        return "odd"
+    return "x" if not word[0].isupper() else "X" if len(word) == 1 else "XX" if word.isupper() else "Xx"
+
+
+def word_features(run: Run) -> list[list[str]]:
+    """What the model sees of each token in a run of words: how it is written, and its neighbours."""
+    around = [run.before, *run.tokens, run.after]
+    low = [t.strip(EDGES).lower() for t in around]
+    forms = ["<", *map(form, run.tokens), ">"]
+    many = min(len(run.tokens), 4)
+    out = []
+    for i, own in enumerate(forms[1:-1], 1):
+        opens = "opens" if not low[i - 1] or around[i - 1][-1] in ".!?:" else "inside"
+        out.append(["word", f"word {low[i]}", f"ends {low[i][-5:]}", f"after {low[i - 1]}", f"ahead {low[i + 1]}",
+                    f"form {own} {opens}", f"forms {forms[i - 1]} {own}", f"forms {own} {forms[i + 1]} ahead",
+                    f"{many} words {opens}", f"comma {around[i - 1][-1:] == ','} {around[i][-1:] == ','}",
+                    "repeated" if low[i] in (low[i - 1], low[i + 1]) else f"first after {low[0]}" if i == 1 else "later word", f"stop {around[i][-1:] in '.!?:'} {own}",
+                    f"place {min(i, 3)} of {many}"])
+    return out
+
+
 def shape(token: str) -> str:
     """Letters and digits by class, stretches of one class by length: ``2x9-555`` is ``9x9-999``."""
     classes = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token[:64])
@@ -143,6 +193,8 @@ def shape(token: str) -> str:
 
 def features(run: Run) -> list[list[str]]:
     """What the model sees of each token: its shape and those beside it, and the words around the run."""
+    if run.words:
+        return word_features(run)
     shapes = ["<", *map(shape, run.tokens), ">"]
     total = sum(c.isdigit() for t in run.tokens for c in t)
     cue = "before " + run.before.lower().strip(".,:;")
@@ -272,10 +324,10 @@ def labelled_runs(lines: list[str]) -> list[tuple[list[list[str]], list[str]]]:
                 marks.append((len(text), len(text) + len(value), kind))
                 part = value
             text += part
-        for run in token_runs(text, 0, pattern_spans(text)[1]):
-            labels = []
+        for run in token_runs(text, 0, pattern_spans(text)[1]) + word_runs(text, 0):
+            labels, own = [], [m for m in marks if (m[2] in WORD_KINDS) == run.words]
             for start, end in run.spans:
-                mark = next((m for m in marks if m[0] < end and start < m[1]), None)
+                mark = next((m for m in own if m[0] < end and start < m[1]), None)
                 labels.append("O" if mark is None else ("B-" if start <= mark[0] else "I-") + mark[2])
             out.append((features(run), labels))
     return out
@@ -286,7 +338,6 @@ def trained_model(path: str | None = None) -> FieldModel:
 
 
 CHECKS = {"ip": is_ip, "card": is_card}
-EDGES = " .,;:!?\"'()[]{}<>|"
 
 
 def decode_runs(model: FieldModel, runs: list[Run], together: int = 4096) -> list[tuple[int, Span]]:
@@ -295,7 +346,10 @@ def decode_runs(model: FieldModel, runs: list[Run], together: int = 4096) -> lis
     order = sorted(range(len(runs)), key=lambda i: len(runs[i].tokens))
     at = 0
     while at < len(order):
-        size = max(1, together // len(runs[order[min(at + 64, len(order) - 1)]].tokens))
+        size = 1
+        # Runs are padded to the longest, the last of its part.
+        while at + size < len(order) and (size + 1) * len(runs[order[at + size]].tokens) <= together:
+            size += 1
         part = [runs[i] for i in order[at:at + size]]
         at += size
         score, lengths = model.scores([features(r) for r in part])
@@ -316,7 +370,7 @@ def personal_data(model: FieldModel, texts) -> list[tuple[list[Span], list[Span]
     for i, text in enumerate(texts):
         spans, digits = pattern_spans(text)
         base.append(spans)
-        runs += token_runs(text, i, digits)
+        runs += token_runs(text, i, digits) + word_runs(text, i)
     added: dict[int, list[Span]] = {}
     for i, (kind, start, end) in decode_runs(model, runs):
         text = texts[i]
