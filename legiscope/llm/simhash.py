@@ -14,10 +14,11 @@ near copies share a cell of at least one grid spanned by 8 - k axes.  Pairs
 within a cell pass the Manhattan bound first and the exact bit distance last.
 
 Equal fingerprints are collapsed before the join, so copies never pair up.
-Cells that still hold many different fingerprints are not paired either: their
-fingerprints are linked through shared midpoints (two fingerprints within k
-bits have a common neighbour within k/2 bits, rounded up), which costs a fixed
-number of rows per fingerprint however many crowd together.
+A cell with several fingerprints gives only as many links as connect them, not
+all its pairs.  The fingerprints of a cell too full for one task are linked
+through shared midpoints (two fingerprints within k bits have a common
+neighbour within k/2 bits, rounded up), which costs a fixed number of rows per
+fingerprint however many crowd together.
 """
 
 from __future__ import annotations
@@ -105,32 +106,55 @@ def flip_masks(radius: int) -> list[int]:
             for n in range(radius + 1) for chosen in combinations(range(64), n)]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 4, crowded: int = 256) -> DataFrame:
+def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links ``(a, b)``, ``a < b``, fewer than there are fingerprints, that join all those connected by close pairs."""
+    links, left = [], np.unique(prints)
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            own = reached.pop()
+            close = np.bitwise_count((left ^ own).view(np.uint64)) <= max_bits
+            reached.extend(left[close])
+            links += [(min(own, other), max(own, other)) for other in left[close]]
+            left = left[~close]
+    return links
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = 4, crowded: int = 4096) -> DataFrame:
     """Links ``(a, b)`` that join all different fingerprints within ``max_bits`` bits.
 
-    ``prints`` has one column ``fp`` of distinct values.  Outside crowded
-    cells every close pair is one link; the fingerprints of a cell with more
-    than ``crowded`` members are linked through midpoints, which connects the
-    same groups.
+    ``prints`` has one column ``fp`` of distinct values.  A cell of two is one
+    candidate pair.  Fuller cells are split by the very bits of their axes, on
+    which near copies agree in at least one grid, and what still lies together
+    is compared in one task that returns fewer links than there are members.
+    Beyond ``crowded`` members, links go through midpoints instead, which
+    connects the same groups.
     """
     if not 0 <= max_bits < AXES:
         raise ValueError(f"max_bits must be from 0 to {AXES - 1}")
     cells = prints.select("fp", segment_counts(F.col("fp")).alias("counts"),
                           F.explode(_masks(grid_masks(max_bits))).alias("mask")).select(
-        "fp", F.xxhash64("mask", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"))
+        "fp", F.xxhash64("mask", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"),
+        F.xxhash64("mask", F.col("fp").bitwiseAND(F.col("mask"))).alias("part"))
     # Two members are a pair by themselves; only fuller cells are read again.
     filled = written(cells.groupBy("cell").agg(
         F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "simhash_cells")
-    twos = filled.where("n = 2").select("a", "b")
-    fuller = written(filled.where("n > 2").select("cell", "n"), "simhash_fuller")
-    fuller = written(cells.join(fuller, "cell"), "simhash_members")
-    some = fuller.where(F.col("n") <= crowded)
-    left, right = (some.select("cell", F.col("fp").alias(side)) for side in "ab")
-    pairs = twos.union(left.join(right, "cell").where("a < b").select("a", "b"))
+    fuller = written(cells.join(filled.where("n > 2").select("cell"), "cell").select("part", "fp"), "simhash_members")
+    parts = written(fuller.groupBy("part").agg(
+        F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"), "simhash_parts")
+    pairs = filled.where("n = 2").select("a", "b").union(parts.where("n = 2").select("a", "b"))
     counts = [segment_counts(F.col(side)) for side in "ab"]
     pairs = pairs.where(_close(*counts, max_bits)).where(_close(F.col("a"), F.col("b"), max_bits))
-    many = fuller.where(F.col("n") > crowded).select("fp").distinct()
-    return pairs.union(_midpoint_links(many, max_bits)).distinct()
+
+    def linked(batches):
+        for batch in batches:
+            links = [link for group in batch["fps"] for link in spanning_links(np.asarray(group), max_bits)]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    some = fuller.join(parts.where((F.col("n") > 2) & (F.col("n") <= crowded)).select("part"), "part")
+    groups = some.groupBy("part").agg(F.collect_list("fp").alias("fps")).select("fps").mapInPandas(linked, "a long, b long")
+    many = fuller.join(parts.where(F.col("n") > crowded).select("part"), "part").select("fp").distinct()
+    return pairs.union(groups).union(_midpoint_links(many, max_bits)).distinct()
 
 
 def _midpoint_links(prints: DataFrame, max_bits: int) -> DataFrame:
