@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legiscope.llm import bpe, collision_search, maxscore, mixing, pii, secrets, simhash, token_files, toxicity, warc
+from legiscope.llm import (bpe, collision_search, maxscore, mixing, pii, secrets, simhash, token_files, toxicity, warc,
+                           whitening)
 from legiscope.session import configure, job_dir
 from legiscope.sources.tables import read_table
 
@@ -103,3 +104,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.find(_read(spark, tables_dir, "documents"))
     return found.select("doc_id", *[kind_count(F.col("base"), k).alias(f"n_{k}") for k in secrets.BASE_KINDS],
                         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's first 32 components of unit variance, fitted on all rows."""
+    found = whitening.whiten(_read(spark, tables_dir, "embeddings"), components=32, scale=64, offset=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
