@@ -27,11 +27,12 @@ THIRDS = 3
 REPLACED_PARTS, INSERTED_PARTS = 3, 2
 
 
-def _letter_parts(parts: int) -> list:
-    """The word's letters that fall into each part, sorted, as one string each."""
-    letters = F.array_sort(F.split("word", ""))
-    of_part = lambda part: F.filter(letters, lambda c: F.ascii(c) % parts == part)
-    return [F.array_join(of_part(part), "") for part in range(parts)]
+def _letter_parts(words: DataFrame) -> DataFrame:
+    """``word`` with its sorted letters of each part, for both numbers of parts."""
+    split = words.select("word", F.sort_array(F.split("word", "")).alias("letters"))
+    of_part = lambda part, parts: F.array_join(F.filter("letters", lambda c: F.ascii(c) % parts == part), "")
+    return split.select("word", *[of_part(part, parts).alias(f"part_{part}_of_{parts}")
+                                  for parts in (REPLACED_PARTS, INSERTED_PARTS) for part in range(parts)])
 
 
 def _written_part(third: int, length):
@@ -42,9 +43,8 @@ def _written_part(third: int, length):
 
 
 def _signatures(parts: int, differing: int, length, kind: str) -> list:
-    letters = _letter_parts(parts)
     return [F.xxhash64(F.lit(kind), F.lit(third), F.lit(str(out)), length, _written_part(third, length),
-                       *[letters[p] for p in range(parts) if p not in out])
+                       *[F.col(f"part_{p}_of_{parts}") for p in range(parts) if p not in out])
             for third in range(THIRDS) for out in combinations(range(parts), differing)]
 
 
@@ -54,7 +54,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     ``words`` has a column ``word`` of distinct values, null and empty ones
     excepted.
     """
-    words = words.select("word")
+    words = _letter_parts(words)
     size = F.length("word")
     # Pairs of one length meet in both lists; of two lengths, the shorter word meets the longer.
     same = _signatures(REPLACED_PARTS, 2, size, "replaced")
