@@ -10,9 +10,10 @@ import inspect
 
 def jobs() -> dict:
     """Every job that needs only a session and a folder of landed tables."""
-    from legiscope.plans import (bills, connectors, members, navigation, pledges, scorecard, streams,
-                                 text, views, visitors)
-    modules = (navigation, views, streams, bills, members, text, pledges, scorecard, visitors)
+    from legiscope.plans import (bills, connectors, members, navigation, pledges, rebuild, scorecard,
+                                 streams, text, views, visitors)
+    modules = (navigation, views, streams, bills, members, text, pledges, scorecard, visitors,
+               rebuild, connectors)
     found = {}
     for module in modules:
         for name, fn in vars(module).items():
@@ -20,6 +21,4 @@ def jobs() -> dict:
                     and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") \
                     and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2:
                 found[name] = fn
-    found["fetch_feed_pages"] = connectors.fetch_feed_pages
-    found["export_relational_tables"] = connectors.export_relational_tables
     return dict(sorted(found.items()))
