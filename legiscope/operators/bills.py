@@ -30,6 +30,9 @@ CONFORMED_COLUMNS = ["ingest_seq", "feed", "bill_no", "bill_name", "proposer", "
 BILL_COLUMNS = ["bill_no", "bill_name", "politician_no", "proposer", "proposer_hj", "proposer_kind",
                 "propose_dt", "submit_dt", "committee_name", "proc_dt", "general_result",
                 "summary", "analysed"]
+BILL_SCHEMA = ("bill_no string, bill_name string, politician_no bigint, proposer string, proposer_hj string, "
+               "proposer_kind string, propose_dt date, submit_dt date, committee_name string, proc_dt date, "
+               "general_result string, summary string, analysed boolean")
 SPONSOR_COLUMNS = ["bill_no", "proposer_kind", "politician_no", "proposer", "proposer_hj"]
 
 

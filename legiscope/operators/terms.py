@@ -8,12 +8,15 @@ stopping the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legiscope.functions import all_decimal, array_sum
+from legiscope.sources.files import numbered_lines, scan_text
 
 REJECT_BAD_CELL = "bad_cell"
+REJECT_NO_HEADER = "no_header"
+REJECT_WIDTH = "wrong_field_count"
 
 
 def drop_headers(term_lines: DataFrame) -> DataFrame:
@@ -55,3 +58,42 @@ def ranked_word_totals(totals: DataFrame) -> DataFrame:
     per_word = totals.groupBy("member_no", "word").agg(F.sum("total").alias("total"))
     w = Window.partitionBy("member_no").orderBy(F.desc("total"), "word")
     return per_word.select("member_no", "word", "total", F.row_number().over(w).cast("int").alias("rnk"))
+
+
+def read_term_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder of term-matrix files, with the columns of the landed table.
+
+    A file belongs to the member whose number its name starts with.
+    """
+    lines = numbered_lines(scan_text(spark, folder, whole_file=True))
+    member = F.regexp_extract("file_name", r"^([0-9]+)", 1).try_cast("bigint")
+    return lines.select(member.alias("member_no"), "file_name", "line_no", "line")
+
+
+def align_with_headers(term_lines: DataFrame) -> DataFrame:
+    """Every line below a header with its file's bill numbers, its counts, and the ``reason`` if it can't be used.
+
+    The header is one row per file.  Lines equal to it are dropped wherever
+    they stand; counts and bill numbers pair up by position.
+    """
+    fields = lambda col: F.split(F.col(col), ",", -1)
+    headers = term_lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    lines = term_lines.join(headers, "file_name", "left").where(~F.col("line").eqNullSafe(F.col("header")))
+    counts = F.slice(fields("line"), 2, F.size(fields("line")) - 1)
+    bills = F.slice(fields("header"), 2, F.size(fields("header")) - 1)
+    rows = lines.select("member_no", "file_name", "line_no", "line", F.get(fields("line"), 0).alias("word"),
+                        bills.alias("bills"), counts.alias("counts"))
+    return rows.withColumn("reason", F.when(F.col("bills").isNull(), REJECT_NO_HEADER)
+                           .when(F.size("bills") != F.size("counts"), REJECT_WIDTH)
+                           .when(~all_decimal("counts"), REJECT_BAD_CELL))
+
+
+def matrix_counts(aligned: DataFrame) -> DataFrame:
+    """How often each word occurs in each bill: ``member_no``, ``bill_no``, ``word`` and ``cnt``, zeros left out.
+
+    Zero cells, most of a matrix, are dropped before anything is shuffled.
+    """
+    cells = aligned.where(F.col("reason").isNull()).select(
+        "member_no", "word", F.explode(F.arrays_zip("bills", "counts")).alias("cell"))
+    cells = cells.select("member_no", F.col("cell.bills").alias("bill_no"), "word", F.col("cell.counts").cast("double").alias("cnt"))
+    return cells.where("cnt <> 0").groupBy("member_no", "bill_no", "word").agg(F.sum("cnt").alias("cnt")).where("cnt <> 0")

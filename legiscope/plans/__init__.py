@@ -10,10 +10,10 @@ import inspect
 
 def jobs() -> dict:
     """Every job that needs only a session and a folder of landed tables."""
-    from legiscope.plans import (bills, connectors, members, navigation, pledges, rebuild, scorecard,
+    from legiscope.plans import (analysis, bills, connectors, members, navigation, pledges, rebuild, scorecard,
                                  streams, text, views, visitors)
     modules = (navigation, views, streams, bills, members, text, pledges, scorecard, visitors,
-               rebuild, connectors)
+               rebuild, connectors, analysis)
     found = {}
     for module in modules:
         for name, fn in vars(module).items():

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legiscope.sources.sinks import latest_complete
+
 
 def scan_text(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:
     """Lines of text files as ``(file_name, line)``; with ``whole_file`` one row per file.
@@ -28,6 +30,12 @@ def scan_csv(spark: SparkSession, path: str, schema: str, header: bool = False)
     return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
 
 
+def scan_latest_documents(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """Records of the newest complete version of a document store, or None when there is none yet."""
+    path = latest_complete(spark, root)
+    return scan_documents(spark, path, schema) if path else None
+
+
 def scan_documents(spark: SparkSession, path: str, schema: str, fields=None) -> DataFrame:
     """Records of a JSON-lines document store, optionally only some fields."""
     df = spark.read.schema(schema).json(path)

@@ -76,6 +76,11 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of all complete versions under ``root``, oldest first."""
+    return [v for v in list_versions(spark, root) if is_complete(spark, version_path(root, v))]
+
+
 def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
     """Write ``df`` as a new snapshot version and return its path.
 
