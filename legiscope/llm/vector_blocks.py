@@ -44,9 +44,10 @@ def best_matches(rows: DataFrame, is_query, k: int, search: Callable, score_type
     ``rows`` has ``vec_id`` and ``vector``; those where ``is_query`` holds are
     queries too.  ``search(ids, matrix, query_ids, query_matrix, k)`` yields
     ``(query_id, vec_ids, scores)`` for one shard, whose ids ascend.  A query
-    never finds itself.
+    never finds itself.  A repeated query is searched once; of several vectors
+    under one query's id the smallest is searched.  Repeated candidates stay.
     """
-    queries = rows.where(is_query)
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n = rows.agg(F.count("*").alias("rows"), F.count(F.when(is_query, 1)).alias("queries")).first()
     shards, blocks = -(-max(n.rows, 1) // SHARD), -(-max(n.queries, 1) // QUERY_BLOCK)
     deal = lambda parts: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")

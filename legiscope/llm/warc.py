@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legiscope.llm.tables import written
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CRLF = "\r\n"
@@ -32,9 +34,10 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
-def _record_id(kind: str, page_id: Column, digest: Column) -> Column:
-    """A record id that is the same on every run."""
-    of = F.md5(F.concat_ws("|", F.lit(kind), page_id.cast("string"), digest))
+def _record_id(kind: str, page_id: Column, digest: Column, url: Column, copy: Column) -> Column:
+    """A record id that is the same on every run and differs for every row, equal ones included."""
+    page = F.coalesce(page_id.cast("string"), F.lit("-"))
+    of = F.md5(F.concat_ws("|", F.lit(kind), page, digest, copy.cast("string"), url))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
         of, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
@@ -56,42 +59,55 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, pages_pe
 
     Of equal payloads of at least ``least_bytes`` bytes the page with the
     smallest id is the response and the others revisit it; smaller ones are
-    all responses.  A missing payload is an empty one.  Rows with the same id
-    (or none) and the same payload are one capture.  Archives are compressed
-    files of at most ``pages_per_file`` pages.
+    all responses.  A missing payload is an empty one.  Every row is a capture
+    of its own: under one id the smallest URL comes first, rows without an id
+    come last, and fully equal rows are numbered.  Archives are compressed files
+    of at most ``pages_per_file`` pages.
     """
     rows = pages.select(
         F.col(id_col).alias("page"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("urn:unknown")), r"[\x00-\x20]", "").alias("url"))
     rows = rows.withColumn("digest", payload_digest(F.col("payload"))).withColumn(
         "bytes", F.octet_length("payload").cast("long"))
-    firsts = rows.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(firsts.select("digest", "first"), "digest", "left")
-    repeats = F.when((F.col("bytes") >= least_bytes) & ~F.col("page").eqNullSafe(F.col("first")), F.col("first"))
-    rows = rows.withColumn("repeats", repeats)
-
-    own = _record_id("response", F.col("page"), F.col("digest"))
+    equal = rows.groupBy("digest", "page", "url").agg(F.count("*").alias("copies"))
+    place = F.struct(F.col("page").isNull().alias("missing"), "page", "url")
+    firsts = written(equal.groupBy("digest").agg(F.min(place).alias("first"), F.sum("copies").alias("n"),
+                                                 F.max("copies").alias("copies")).where("n > 1").drop("n"), "archive_firsts")
+    rows = rows.join(firsts, "digest", "left").withColumn("copy", F.lit(0).cast("long"))
+    if not firsts.where("copies > 1").isEmpty():
+        # Equal rows are counted, which keeps one payload of them, and written as many times.
+        alone = F.coalesce(F.col("copies"), F.lit(1)) == 1
+        many = rows.where(~alone).groupBy("digest", "page", "url", "bytes", "first").agg(
+            F.min("payload").alias("payload"), F.count("*").alias("copies"))
+        many = many.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        rows = rows.where(alone).unionByName(many)
+    is_first = place.eqNullSafe(F.col("first")) & (F.col("copy") == 0)
+    rows = rows.withColumn("again", F.col("first").isNotNull() & (F.col("bytes") >= least_bytes) & ~is_first)
+
+    ids = [F.col("page"), F.col("digest"), F.col("url"), F.col("copy")]
+    own = _record_id("response", *ids)
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     shared = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     beside = shared | {"WARC-Concurrent-To": own}
     host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit("unknown"))
     request = _record({"WARC-Type": F.lit("request"), **beside,
-                       "WARC-Record-ID": _record_id("request", F.col("page"), F.col("digest")),
+                       "WARC-Record-ID": _record_id("request", *ids),
                        "Content-Type": F.lit("application/http;msgtype=request")},
                       F.concat(F.lit("GET "), F.col("url"), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(CRLF * 2)))
-    again = F.col("repeats").isNotNull()
+    again = F.col("again")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("bytes").cast("string"), F.lit(CRLF * 2))
     response = _record({"WARC-Type": F.when(again, "revisit").otherwise("response"), **shared, "WARC-Record-ID": own,
                         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
                         "WARC-Profile": F.when(again, PROFILE),
-                        "WARC-Refers-To": F.when(again, _record_id("response", F.col("repeats"), F.col("digest"))),
+                        "WARC-Refers-To": F.when(again, _record_id(
+                            "response", F.col("first.page"), F.col("digest"), F.col("first.url"), F.lit(0))),
                         "Content-Type": F.lit("application/http;msgtype=response")},
                        F.concat(http, F.when(again, "").otherwise(F.col("payload"))))
     metadata = _record({"WARC-Type": F.lit("metadata"), **beside,
-                        "WARC-Record-ID": _record_id("metadata", F.col("page"), F.col("digest")),
+                        "WARC-Record-ID": _record_id("metadata", *ids),
                         "Content-Type": F.lit("application/warc-fields")},
-                       _lines({"page-id": F.col("page"), "repeats-page-id": F.col("repeats")}))
+                       _lines({"page-id": F.col("page"), "repeats-page-id": F.when(again, F.col("first.page"))}))
     # Each record ends with two line ends: those between the three, and the writer's own.
     rows.select(F.concat_ws(CRLF * 2, request, response, metadata).alias("value")).write.option(
         "lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", pages_per_file).text(folder)

@@ -1,5 +1,6 @@
 """Vector searches against brute force and web archives by round trip. All rows are made up."""
 
+import base64
 import hashlib
 import tempfile
 
@@ -41,6 +42,14 @@ def test_nearest_vectors_are_mostly_found(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_a_repeated_query_keeps_all_its_matches(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(9)] + [(0, [0.0, 1.0]), (0, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (maxscore.top_matches, collision_search.nearest):
+        found = search(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+        assert [(r["rank"], r.vec_id) for r in found] == [(i, i) for i in range(1, 6)]
+
+
 def test_searches_of_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5]), (2, [0.0, 0.0])], "vec_id long, embedding array<double>")
     every = F.col("vec_id") >= 0
@@ -58,23 +67,37 @@ def test_archives_keep_pages_with_malformed_urls(spark):
     assert {int(c.metadata.fields["page-id"]): c.response.url for c in captures} == dict(enumerate(urls))
 
 
+def test_every_row_is_a_capture(spark):
+    rows = [(1, "u", "a"), (1, "u", "a"), (1, "t", "a"), (None, "u", "a"), (None, "u", "a"), (None, "u", "b"), (None, None, "b"), (2, "u", "c")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
+    warc.write_archives(pages, folder)
+    records = warc.read_records(spark, folder)
+    assert records.count() == records.select("record_id").distinct().count() == 3 * len(rows)
+    captures = warc.assemble(records).collect()
+    found = [(c.metadata.fields.get("page-id"), c.response.url, c.response.type) for c in captures]
+    assert sorted(found, key=str) == sorted([
+        ("1", "t", "response"), ("1", "u", "revisit"), ("1", "u", "revisit"), (None, "u", "revisit"), (None, "u", "revisit"),
+        (None, "u", "response"), (None, "urn:unknown", "revisit"), ("2", "u", "response")], key=str)
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a</p>", "<p>a</p>", "", None, "WARC/1.1\r\n\r\n\r\nWARC-Type: response\r\n", "é" * 50_000, "<p>a</p>"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://example.com/{i} x\r\n", h, "kept") for i, h in enumerate(html)]
-                                  + [(5, "http://example.com/5", "é" * 50_000, "kept")],
+                                  + [(9, "http://example.com/9", "ü", "kept")],
                                   "page_id long, url string, html string, digest string")
     for least, repeats in ((0, {1: 0, 6: 0, 3: 2}), (5, {1: 0, 6: 0})):
         folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
         warc.write_archives(pages, folder, least_bytes=least, pages_per_file=3)
         captures = warc.assemble(warc.read_records(spark, folder, payloads=True)).collect()
-        assert len(captures) == len(html)
+        assert len(captures) == len(html) + 1
         for c in captures:
             page = int(c.metadata.fields["page-id"])
-            body = (html[page] or "").encode()
+            body = ([*html, "", "", "ü"][page] or "").encode()
+            assert c.response.digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
             assert c.response.bytes == len(body) and c.request.type == "request"
             assert c.response.type == ("revisit" if page in repeats else "response")
             assert c.response.payload == (None if page in repeats else body)
             assert c.metadata.fields.get("repeats-page-id") == (str(repeats[page]) if page in repeats else None)
-    assert len(c.response.digest) == 32 and hashlib.sha1(b"").hexdigest()
     warc.write_archives(pages.limit(0), folder + "-none")
     assert warc.assemble(warc.read_records(spark, folder + "-none")).count() == 0
