@@ -29,10 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
+from legiscope.llm.tables import written
 from legiscope.session import job_dir, run_id
 
 # Control characters that Python takes for white space and the tokenizer does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
+# Steps of word frequency between one power of two and the next.
+LEVELS = 16
 CHUNK = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
@@ -52,6 +55,7 @@ class Tokenizer:
     """What a tokenizer file says: tokens, merges and the pattern that splits texts."""
 
     tokens: list[str]
+    library: tokenizers.Tokenizer
     merges: BPE
     letters: dict[int, str]
     added: dict[str, int]
@@ -76,7 +80,8 @@ def load_tokenizer(path: str) -> Tokenizer:
     for token, i in [*vocab.items(), *added.items()]:
         tokens[i] = token
     pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-    return Tokenizer(tokens, tokenizers.Tokenizer.from_file(path).model, dict(enumerate(byte_letters())), added, pattern)
+    library = tokenizers.Tokenizer.from_file(path)
+    return Tokenizer(tokens, library, library.model, dict(enumerate(byte_letters())), added, pattern)
 
 
 def normal_form(text: str) -> str:
@@ -91,13 +96,35 @@ def chunks(text: str) -> list[str]:
     return CHUNK.findall(text) if NOT_SPACE.search(text) else text.split()
 
 
-def words_of(chunk: str, findall) -> list[str]:
-    """The tokenizer's words in a chunk; plain words, with a comma or stop or without, need no pattern."""
-    if chunk.isalpha():
-        return [chunk]
-    if chunk[-1] in ",." and chunk[:-1].isalpha():
-        return [chunk[:-1], chunk[-1]]
-    return findall(chunk)
+def unassigned() -> re.Pattern:
+    """Characters that this Python's Unicode tables do not know."""
+    places = [i for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"]
+    starts = [i for i, before in zip(places, [-2, *places]) if i != before + 1]
+    ends = [i for i, after in zip(places, [*places[1:], -2]) if after != i + 1]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]")
+
+
+class Splitter:
+    """Splits chunks between white space into the tokenizer's words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.findall = regex.compile(tokenizer.pattern).findall
+        self.library, self.unknown = tokenizer.library, unassigned()
+
+    def words(self, chunk: str) -> list[str]:
+        """Plain words, with a comma or stop or without, need no pattern.
+
+        Characters newer than Python's tables are left to the tokenizer's own
+        rules, which may know them as letters or lower them.
+        """
+        if chunk.isalpha():
+            return [chunk]
+        if chunk[-1] in ",." and chunk[:-1].isalpha():
+            return [chunk[:-1], chunk[-1]]
+        if chunk.isascii() or not self.unknown.search(chunk):
+            return self.findall(chunk)
+        chunk = self.library.normalizer.normalize_str(chunk)
+        return [chunk[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
 
 
 # --- The lexicon ---------------------------------------------------------------------------------
@@ -187,24 +214,35 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, tokenizer: Tokenizer, most: int, text_col: str = "text") -> list[str]:
-    """The ``most`` frequent words of all texts, counted over the whole table."""
-    split = tokenizer.pattern
+    """The most frequent words of all texts, ``most`` at most, counted over the whole table.
+
+    A few rows that tell how many words are how frequent come first; then only
+    the words above the frequency they give reach the driver.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # as large as the tokenizer file
 
     def count(batches):
-        words = regex.compile(split)
+        splitter = Splitter(shared.value)
         for batch in batches:
             counts: Counter = Counter()
             for text in batch["text"]:
                 counts.update(chunks(normal_form(text or "")))
             found: Counter = Counter()
             for chunk, n in counts.items():
-                for word in words_of(chunk, words.findall):
+                for word in splitter.words(chunk):
                     found[word] += n
             yield pd.DataFrame(found.items(), columns=["word", "n"])
 
     counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [r.word for r in top.collect()]
+    level = F.floor(F.log2("n") * LEVELS)
+    counted = written(counted.groupBy("word").agg(F.sum("n").alias("n")).select("word", level.alias("level")), "frequent_words")
+    least, taken = None, 0
+    for r in sorted(counted.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += r.words
+        if taken > most:
+            break
+        least = r.level
+    return [] if least is None else [r.word for r in counted.where(F.col("level") >= least).select("word").collect()]
 
 
 def ship(spark: SparkSession, data: np.ndarray) -> str:
@@ -227,7 +265,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon, remembered: int = 250_000):
         self.tokenizer, self.lexicon, self.remembered = tokenizer, lexicon, remembered
-        self.words = regex.compile(tokenizer.pattern)
+        self.splitter = Splitter(tokenizer)
         self.added = re.compile("(" + "|".join(map(re.escape, tokenizer.added)) + ")") if tokenizer.added else None
         self.known: dict[str, bytes] = {}
 
@@ -243,7 +281,7 @@ class Encoder:
         own = set().union(*(part for parts in texts for part in parts if isinstance(part, list)))
         if len(self.known) > self.remembered:
             self.known.clear()
-        split = {chunk: words_of(chunk, self.words.findall) for chunk in own - self.known.keys()}
+        split = {chunk: self.splitter.words(chunk) for chunk in own - self.known.keys()}
         words = list({w for found in split.values() for w in found})
         ids = {w: array("I", found or self.tokenizer.merge(w)).tobytes()
                for w, found in zip(words, self.lexicon.find(words))}
@@ -284,7 +322,10 @@ def default_tokenizer() -> str:
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, lexicon_words: int = 100_000,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of each whole text, one row per input row."""
+    """``doc_id`` and ``ids``, the token ids of each whole text, one row per input row.
+
+    Missing and empty texts have no ids.
+    """
     make = with_encoder(docs, tokenizer_path or default_tokenizer(), lexicon_words, text_col)
 
     def run(batches):
@@ -303,7 +344,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None, lexicon_words
     """Encode and decode every text; return counts and digests of both results.
 
     ``ids_sha256`` is over the ids as little-endian 32-bit numbers,
-    ``decoded_sha256`` over the decoded text in UTF-8.
+    ``decoded_sha256`` over the decoded text in UTF-8.  Missing and empty texts
+    have no tokens and the digests of nothing.
     """
     make = with_encoder(docs, tokenizer_path or default_tokenizer(), lexicon_words, text_col)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,26 @@ END_OF_DOCUMENT = 50256
 BLOCK_TOKENS = 1 << 20
 
 
+# Longer runs of white space are more than the tokenizer's pattern can match.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, whatever runs of white space it holds.
+
+    The pattern takes a run as one piece, but for a last character that is
+    followed by something else.  Long runs are cut out there and merged without
+    the pattern.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def load_encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
@@ -54,7 +75,7 @@ def token_blocks(docs: DataFrame, vocabulary: str | None = None, block_tokens: i
         held, size, keys = [], 0, []
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                tokens = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u2")
+                tokens = np.array([*encode_text(encoding, text or ""), END_OF_DOCUMENT], "<u2")
                 while size + len(tokens) > block_tokens:
                     held.append(tokens[:block_tokens - size])
                     yield _block_row(stream, block, held, keys)
