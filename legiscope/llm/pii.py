@@ -187,7 +187,7 @@ def word_features(run: Run) -> list[list[str]]:
 
 def shape(token: str) -> str:
     """Letters and digits by class, stretches of one class by length: ``2x9-555`` is ``9x9-999``."""
-    classes = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token[:64])
+    classes = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token)
     return re.sub(r"([9Xx])\1{4,}", lambda m: m[1] * 5 + "+", classes)
 
 

@@ -276,7 +276,7 @@ def fit_weights(grammar: Grammar, sample: DataFrame, steps: int = 400, pull: flo
             counts: Counter = Counter()
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 found = matched_clauses(grammar, scanner, text)
-                counts[int(toxic), ",".join(f"{FINALS.index(s)}:{min(n, 15)}" for s, n in sorted(found.items()))] += 1
+                counts[int(toxic), ",".join(f"{FINALS.index(s)}:{n}" for s, n in sorted(found.items()))] += 1
             yield pd.DataFrame([(t, p, n) for (t, p), n in counts.items()], columns=["toxic", "found", "n"])
 
     rows = sample.mapInPandas(patterns, "toxic int, found string, n long").groupBy("toxic", "found").agg(
