@@ -34,11 +34,12 @@ def version_name(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def read_access_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "access_log*.parquet",
+def read_access_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "access_log{,-*}.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """New access-log files landing in ``source_dir`` as a stream of lines.
 
-    ``file_glob`` may match files or folders of part files.
+    ``file_glob`` may match files or folders of part files: by default the
+    table itself and files landed as ``access_log-<part>.parquet``.
     """
     reader = spark.readStream.schema("log_file string, line string")
     if max_files_per_trigger:

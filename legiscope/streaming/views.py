@@ -31,7 +31,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_view_stream(spark: SparkSession, source_dir: str, file_glob: str = "page_views*.parquet",
+def read_view_stream(spark: SparkSession, source_dir: str, file_glob: str = "page_views{,-*}.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(VIEW_SCHEMA)
     if max_files_per_trigger:

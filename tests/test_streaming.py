@@ -103,3 +103,12 @@ def test_seeded_totals_empty_batch_and_restart(spark):
     restarted = st.TransitionTotals(root, seed)
     restarted(late, 2)
     assert _sorted(restarted.latest_totals(spark)) == [("A", "B", 6)]
+
+
+def test_neighbouring_tables_are_not_read(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name in ("access_log", "access_log_old"):
+        shutil.copy(os.path.join(sf0001, "access_log.parquet"), os.path.join(folder, f"{name}.parquet"))
+    shutil.copy(os.path.join(sf0001, "stored_counts.parquet"), folder)
+    handler = streams.run_transition_stream(spark, folder, tempfile.mkdtemp(prefix="stream-") + "/run")
+    assert _sorted(handler.latest_totals(spark)) == _sorted(nav_jobs.merge_transition_counts(spark, sf0001))
