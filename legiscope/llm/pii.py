@@ -148,12 +148,15 @@ def token_runs(text: str | None, number: int, digits: list[tuple[int, int]]) ->
 
 
 def word_runs(text: str | None, number: int) -> list[Run]:
-    """Every run of text ``number`` that holds a capitalised word."""
+    """Every run of text ``number`` that holds a capitalised word; one word over and over names nobody."""
     text, runs = text or "", []
     for found in WORD_RUN.finditer(text):
         start, end = found.span()
         spans = [m.span() for m in TOKEN.finditer(text, start, end)]
-        runs.append(Run(number, [text[s:e] for s, e in spans], spans, (text[max(0, start - 40):start].split() or [""])[-1],
+        tokens = [text[s:e] for s, e in spans]
+        if len(tokens) > 2 and len({t.strip(",") for t in tokens}) == 1:
+            continue
+        runs.append(Run(number, tokens, spans, (text[max(0, start - 40):start].split() or [""])[-1],
                         (text[end:end + 40].split() or [""])[0], words=True))
     return runs
 

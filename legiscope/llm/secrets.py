@@ -43,6 +43,10 @@ ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", LOWER + DIGITS),
     (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", UPPER + DIGITS),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+=*$", UPPER + LOWER + DIGITS + "+/"),
+    # Words and names without digits reach 30 letters, and the tests can't tell short ones from keys.
+    (r"^[a-z]{32,}$", LOWER),
+    (r"^[A-Z]{32,}$", UPPER),
+    (r"^(?=(?:[a-z]*[A-Z]){5})(?=(?:[A-Z]*[a-z]){5})[A-Za-z]{32,}$", UPPER + LOWER),
 )
 SPAN = "struct<kind:string,start:int,end:int,text:string>"
 
@@ -101,12 +105,14 @@ def switches(places: Column, n: Column, size: int) -> Column:
 
 def neighbours(places: Column, n: Column) -> Column:
     """Serial correlation: whether a letter's place in the alphabet foretells the next one's."""
-    mean = F.aggregate(places, F.lit(0.0), lambda total, p: total + p) / n
-    off = F.transform(places, lambda p: p - mean)
-    square = F.aggregate(off, F.lit(0.0), lambda total, x: total + x * x)
-    product = F.aggregate(F.zip_with(F.slice(off, F.lit(2), F.size(off)), off, lambda a, b: F.coalesce(
-        a * b, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x)
-    return F.when(square == 0, F.lit(1e-9)).otherwise(
+    # Plain sums, so that no place needs the mean of all and long strings take time in proportion.
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+    mean = total(places) / n
+    square = total(F.transform(places, lambda p: p * p)) - n * mean * mean
+    beside = total(F.zip_with(F.slice(places, F.lit(2), F.size(places)), places, lambda a, b: F.coalesce(a * b, F.lit(0.0))))
+    ends = F.get(places, F.lit(0)) + F.get(places, F.size(places) - 1)
+    product = beside - mean * (2 * total(places) - ends) + (n - 1) * mean * mean
+    return F.when(square < 1e-6, F.lit(1e-9)).otherwise(
         2 * upper_tail(F.abs(product / square + 1 / n) * F.sqrt(n)))
 
 
@@ -159,7 +165,7 @@ def find(docs: DataFrame, rate: float = 0.05, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("doc_id"),
                        F.filter(match_spans(text, ASSIGN, "assign"), long_enough).alias("assign"),
                        match_spans(text, ACCESS, "access").alias("access"), match_spans(text, HEX, "hex").alias("hex"),
-                       F.filter(match_spans(text, RANDOM, "random"), lambda s: s["text"].rlike("[0-9]")).alias("long"))
+                       match_spans(text, RANDOM, "random").alias("long"))
     rows = written(rows.select("doc_id", F.concat("assign", "access", "hex").alias("base"), "long"), "secret_spans")
     apart = lambda s, base: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     judged = F.transform(F.filter("long", lambda s: apart(s, F.col("base"))), lambda s: F.struct(
