@@ -96,12 +96,9 @@ def chunks(text: str) -> list[str]:
     return CHUNK.findall(text) if NOT_SPACE.search(text) else text.split()
 
 
-def unassigned() -> re.Pattern:
-    """Characters that this Python's Unicode tables do not know."""
-    places = [i for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"]
-    starts = [i for i, before in zip(places, [-2, *places]) if i != before + 1]
-    ends = [i for i, after in zip(places, [*places[1:], -2]) if after != i + 1]
-    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]")
+def is_new(chunk: str) -> bool:
+    """Whether a chunk holds characters that this Python's Unicode tables do not know."""
+    return not chunk.isascii() and any(unicodedata.category(c) == "Cn" for c in chunk)
 
 
 class Splitter:
@@ -109,7 +106,7 @@ class Splitter:
 
     def __init__(self, tokenizer: Tokenizer):
         self.findall = regex.compile(tokenizer.pattern).findall
-        self.library, self.unknown = tokenizer.library, unassigned()
+        self.library = tokenizer.library
 
     def words(self, chunk: str) -> list[str]:
         """Plain words, with a comma or stop or without, need no pattern.
@@ -121,7 +118,7 @@ class Splitter:
             return [chunk]
         if chunk[-1] in ",." and chunk[:-1].isalpha():
             return [chunk[:-1], chunk[-1]]
-        if chunk.isascii() or not self.unknown.search(chunk):
+        if not is_new(chunk):
             return self.findall(chunk)
         chunk = self.library.normalizer.normalize_str(chunk)
         return [chunk[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
