@@ -130,11 +130,9 @@ def stream_related_members_from_views(spark: SparkSession, tables_dir: str, root
     configure(spark)
     sv.use_rocksdb_state(spark)
     out = root or job_dir(spark, "stream_related_members_from_views")
-    handler = sv.KeyedChangelog(f"{out}/pair_counts", ["src", "dst"], "cnt",
-                                "src string, dst string, cnt bigint", additive=True)
-    changes = sv.visit_pair_stream(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    query = (changes.select("src", "dst", F.col("delta").alias("cnt"))
-             .writeStream.outputMode("update").foreachBatch(handler)
+    handler = sv.VisitPairs(out)
+    hours = sv.visit_hours(sv.read_view_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
+    query = (hours.writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return sv.related_from_counts(handler.latest(spark), 5)

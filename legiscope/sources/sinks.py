@@ -54,13 +54,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def list_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version names under a snapshot root, ascending."""
+def list_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of the ``<column>=<value>`` folders under ``root``, ascending."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(n[2:] for n in names if n.startswith("v="))
+    return sorted(n[len(column) + 1:] for n in names if n.startswith(f"{column}="))
+
+
+def list_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version names under a snapshot root, ascending."""
+    return list_partitions(spark, root, "v")
 
 
 def version_path(root: str, version: str) -> str:

@@ -8,12 +8,8 @@ nor repeats views.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from legiscope.functions import utc_hour_start
 from legiscope.operators import navigation as nav
@@ -52,84 +48,135 @@ def hourly_member_counts(stream: DataFrame) -> DataFrame:
 
 
 class KeyedChangelog:
-    """``foreachBatch`` handler: an append-only log of changed keys per batch.
+    """``foreachBatch`` handler: a log of the keys each batch changed, merged now and then.
 
     Each non-empty batch writes only the rows it changed to
     ``<root>/batch=<id>`` (overwritten if a failed batch is replayed, so a
     replay never doubles anything).  With ``additive`` the rows are deltas
     and a key's value is their sum; otherwise a row carries the key's new
-    value and the newest batch wins.  A batch therefore costs in proportion
-    to what it changed, not to the size of the table; readers combine the
-    log with one aggregate.
+    value and the newest batch wins.
+
+    After ``merge_every`` written batches the log is merged into a base,
+    ``<root>/_merged/v=<batch>``.  Readers take the newest complete base and
+    the batches after it, so they never combine more than ``merge_every``
+    batches however long the stream runs.  Nothing is removed.
     """
 
-    def __init__(self, root: str, keys: list[str], value: str, schema: str, additive: bool = False):
+    def __init__(self, root: str, keys: list[str], value: str, schema: str, additive: bool = False,
+                 merge_every: int = 50):
         self.root = root.rstrip("/")
         self.keys = keys
         self.value = value
         self.schema = schema
         self.additive = additive
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        agg = F.sum(self.value) if self.additive else F.max(self.value)
-        (batch.groupBy(*self.keys).agg(agg.cast("bigint").alias(self.value))
-         .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}"))
+        # Kept, so that looking for rows and writing them update the stream's state once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                self.write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        if self.additive:
+            changes = changes.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        changes.select(*self.keys, self.value).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        base, waiting = self._parts(spark, batch_id)
+        if len(waiting) >= self.merge_every and base != batch_id:
+            sinks.write_snapshot(self._combined(spark, base, waiting), f"{self.root}/_merged", f"{batch_id:012d}")
+
+    def _parts(self, spark: SparkSession, last: int | None = None) -> tuple[int, list[int]]:
+        """The batch that the newest base includes (-1 without one) and the written batches after it, up to ``last``."""
+        base = max([int(v) for v in sinks.complete_versions(spark, f"{self.root}/_merged")], default=-1)
+        batches = [int(name) for name in sinks.list_partitions(spark, self.root, "batch")]
+        return base, [b for b in batches if b > base and (last is None or b <= last)]
+
+    def _combined(self, spark: SparkSession, base: int, batches: list[int]) -> DataFrame:
+        log = spark.createDataFrame([], f"{self.schema}, batch bigint")
+        if batches:
+            log = (spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.root)
+                   .parquet(*[f"{self.root}/batch={b}" for b in batches]))
+        if base >= 0:
+            merged = spark.read.schema(self.schema).parquet(sinks.version_path(f"{self.root}/_merged", f"{base:012d}"))
+            log = log.unionByName(merged.withColumn("batch", F.lit(base).cast("bigint")))
+        value = F.sum(self.value).cast("bigint") if self.additive else F.max_by(self.value, "batch")
+        return log.groupBy(*self.keys).agg(value.alias(self.value))
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        if not sinks.path_exists(spark, self.root):
-            return spark.createDataFrame([], self.schema)
-        log = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.root)
-        if self.additive:
-            current = log.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
-        else:
-            current = log.groupBy(*self.keys).agg(F.max_by(self.value, "batch").alias(self.value))
-        return current.where(F.col(self.value) > 0)
+        """Every key's present value; sums of zero are left out."""
+        current = self._combined(spark, *self._parts(spark))
+        return current.where(F.col(self.value) != 0) if self.additive else current
+
 
+MICROS_PER_HOUR = 3_600_000_000
+ENDS = "struct<first: string, last: string>"
 
-# State of one visit: its views so far, sorted by (time, id).
-VISIT_STATE = "ids array<bigint>, micros array<bigint>, members array<string>"
-PAIR_DELTA = "src string, dst string, delta bigint"
 
+def visit_hours(stream: DataFrame) -> DataFrame:
+    """Each hour of a visit that a batch touches, with its views before and after that batch.
 
-def _pairs(members) -> Counter:
-    return Counter(zip(members[:-1], members[1:]))
+    The state holds the views of one visit and UTC hour, so a late view only
+    touches the hour it belongs to, and a visit of any length is spread by
+    hour.  Views are ordered by time, then id; copies count once.
+    """
+    arrived = F.current_timestamp()  # one fixed time for each batch, also when it is replayed
+    micros = F.unix_micros("view_time")
+    views = (stream.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col("member_name").isNotNull())
+             .select("user_id", "session_id", F.floor(micros / MICROS_PER_HOUR).cast("bigint").alias("hour"),
+                     F.struct(micros.alias("micros"), "view_id", "member_name").alias("view"), arrived.alias("arrived")))
+    found = (views.groupBy("user_id", "session_id", "hour")
+             .agg(F.collect_list(F.struct("view", "arrived")).alias("found")))
+    members = lambda rows: F.transform(F.array_sort(F.array_distinct(F.transform(rows, lambda r: r["view"]))),
+                                       lambda v: v["member_name"])
+    return found.select("user_id", "session_id", "hour",
+                        members(F.filter("found", lambda r: r["arrived"] != arrived)).alias("before"),
+                        members(F.col("found")).alias("after"))
+
+
+def _neighbours(members: str, delta: int) -> Column:
+    """Each member with the next one in the list, and ``delta``."""
+    return F.transform(F.slice(members, 2, F.greatest(F.size(members), F.lit(1))),
+                       lambda dst, i: F.struct(F.get(members, i).alias("src"), dst.alias("dst"),
+                                               F.lit(delta).cast("bigint").alias("cnt")))
+
+
+class VisitPairs:
+    """``foreachBatch`` handler over :func:`visit_hours` that keeps the pair counts of all visits.
+
+    Pairs inside an hour are logged as changes of their counts.  Of each hour
+    the first and last member are logged too; the few pairs that join two
+    hours of a visit are made from them when the counts are read.
+    """
 
+    def __init__(self, root: str, merge_every: int = 50):
+        self.pairs = KeyedChangelog(f"{root}/pair_counts", ["src", "dst"], "cnt", "src string, dst string, cnt bigint",
+                                    additive=True, merge_every=merge_every)
+        self.ends = KeyedChangelog(f"{root}/hour_ends", ["user_id", "session_id", "hour"], "ends",
+                                   f"user_id string, session_id string, hour bigint, ends {ENDS}", merge_every=merge_every)
 
-def visit_pair_changes(key, batches, state):
-    """Re-pair one visit with its newly arrived views; emit pair-count changes.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            changes = F.concat(_neighbours("after", 1), _neighbours("before", -1))
+            self.pairs.write(batch.select(F.inline(changes)), batch_id)
+            ends = F.struct(F.get("after", F.lit(0)).alias("first"), F.element_at("after", -1).alias("last"))
+            self.ends.write(batch.withColumn("ends", ends), batch_id)
+        finally:
+            batch.unpersist()
 
-    A late view lands between its neighbours by (view_time, view_id): the
-    pair it splits is removed (-1) and the two new pairs are added (+1).
-    """
-    if state.exists:
-        ids, micros, members = state.get
-        views = {int(i): (int(t), m) for i, t, m in zip(ids, micros, members)}
-    else:
-        views = {}
-    before = [m for _, (_, m) in sorted(views.items(), key=lambda kv: (kv[1][0], kv[0]))]
-    for pdf in batches:
-        for i, t, m in zip(pdf["view_id"].tolist(), pdf["micros"].tolist(), pdf["member_name"].tolist()):
-            views.setdefault(int(i), (int(t), m))
-    ordered = sorted(views.items(), key=lambda kv: (kv[1][0], kv[0]))
-    after = [m for _, (_, m) in ordered]
-    state.update(([i for i, _ in ordered], [t for _, (t, _) in ordered], after))
-    change = _pairs(after)
-    change.subtract(_pairs(before))
-    rows = [(s, d, n) for (s, d), n in change.items() if n != 0]
-    if rows:
-        yield pd.DataFrame(rows, columns=["src", "dst", "delta"])
-
-
-def visit_pair_stream(stream: DataFrame) -> DataFrame:
-    """Pair-count changes from the view stream, one state per (user, session)."""
-    views = (stream.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
-                          & F.col("member_name").isNotNull())
-             .select("user_id", "session_id", "view_id", F.unix_micros("view_time").alias("micros"),
-                     "member_name"))
-    return views.groupBy("user_id", "session_id").applyInPandasWithState(
-        visit_pair_changes, PAIR_DELTA, VISIT_STATE, "update", GroupStateTimeout.NoTimeout)
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """How often each member's page was followed by another's: ``src``, ``dst``, ``cnt``."""
+        previous = F.lag("ends").over(Window.partitionBy("user_id", "session_id").orderBy("hour"))
+        joints = (self.ends.latest(spark).select(previous["last"].alias("src"), F.col("ends.first").alias("dst"))
+                  .where(F.col("src").isNotNull()).withColumn("cnt", F.lit(1).cast("bigint")))
+        return (self.pairs.latest(spark).unionByName(joints).groupBy("src", "dst")
+                .agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
 
 def related_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams equal their batch results across several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,6 +13,7 @@ from legiscope.operators import views as view_ops
 from legiscope.plans import navigation as nav_jobs
 from legiscope.plans import streams
 from legiscope.streaming import transitions as st
+from legiscope.streaming import views as sv
 from tests.oracle import assert_same, duck
 
 
@@ -90,6 +92,38 @@ def test_view_streams_equal_batch(spark, sf001):
         duck(sf001, "SELECT count(DISTINCT view_id) AS n FROM page_views")["n"][0]
 
 
+def test_change_log_is_merged(spark):
+    """Sums and newest values stay right over several merges and a replayed batch."""
+    root = tempfile.mkdtemp(prefix="log-")
+    sums = sv.KeyedChangelog(f"{root}/sums", ["k"], "n", "k string, n bigint", additive=True, merge_every=2)
+    newest = sv.KeyedChangelog(f"{root}/newest", ["k"], "n", "k string, n bigint", merge_every=2)
+    assert _sorted(sums.latest(spark)) == []
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 5)], [("b", -2)], [], [("c", 7)], [("a", 1)]]):
+        batch = spark.createDataFrame(rows, "k string, n bigint")
+        for _ in range(2 if batch_id in (1, 2) else 1):
+            sums(batch, batch_id)
+            newest(batch, batch_id)
+    assert _sorted(sums.latest(spark)) == [("a", 7), ("c", 7)]
+    assert _sorted(newest.latest(spark)) == [("a", 1), ("b", -2), ("c", 7)]
+    assert os.listdir(f"{root}/sums/_merged") and sums._parts(spark)[0] == 4
+
+
+def test_late_views_split_pairs_across_hours(spark):
+    """Views of one visit arrive out of order, twice, and over several hours."""
+    landing, root = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-run-")
+    at = lambda hour, minute: dt.datetime(2020, 5, 1, hour, minute, tzinfo=dt.timezone.utc)
+    views = [(1, at(1, 0), "A"), (2, at(1, 50), "B"), (3, at(4, 0), "C"), (4, at(1, 20), "C"), (2, at(1, 50), "B"),
+             (5, at(2, 30), "A"), (6, at(2, 30), "B"), (7, at(0, 10), None)]
+    found = None
+    for i in range(0, len(views), 2):
+        rows = [(v, t, t, "u", "s", m) for v, t, m in views[i:i + 2]]
+        (spark.createDataFrame(rows, sv.VIEW_SCHEMA).coalesce(1).write.parquet(f"{landing}/page_views-{i}.parquet"))
+        found = streams.stream_related_members_from_views(spark, landing, root)
+    # In order of time: A C B | A B | C
+    assert sorted((r.src, r.dst, r.cnt) for r in found.collect()) == [
+        ("A", "B", 1), ("A", "C", 1), ("B", "A", 1), ("B", "C", 1), ("C", "B", 1)]
+
+
 def test_seeded_totals_empty_batch_and_restart(spark):
     root = tempfile.mkdtemp(prefix="seeded-") + "/run"
     seed = spark.createDataFrame([("A", "B", 3)], "src string, dst string, cnt bigint")
