@@ -113,12 +113,19 @@ def counts_of(combined: DataFrame) -> DataFrame:
             .select(F.col("k1").alias("src"), F.col("k2").alias("dst"), F.col("n").alias("cnt")))
 
 
-def rejects_of(combined: DataFrame) -> DataFrame:
-    """Rejected lines, each repeated as often as it occurred."""
-    return (combined.where(F.col("reject_reason").isNotNull())
-            .select(F.col("k1").alias("log_file"), F.col("k2").alias("line"), "reject_reason",
-                    F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
-            .drop("_one"))
+def rejects_of(combined: DataFrame, chunk: int = 65_536) -> DataFrame:
+    """Rejected lines, each repeated as often as it occurred.
+
+    Copies are made ``chunk`` at a time, so those of one line spread over tasks.
+    """
+    start = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(chunk).cast("bigint")))
+    chunks = (combined.where(F.col("reject_reason").isNotNull())
+              .select(F.col("k1").alias("log_file"), F.col("k2").alias("line"), "reject_reason", "n",
+                      start.alias("start"))
+              .repartition("log_file", "line", "start"))
+    copies = F.least(F.lit(chunk), F.col("n") - F.col("start")).cast("int")
+    return (chunks.withColumn("_one", F.explode(F.array_repeat(F.lit(1), copies)))
+            .select("log_file", "line", "reject_reason"))
 
 
 def top_pairs(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -213,15 +220,13 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     """PageRank over the weighted transition graph (self-pairs included).
 
     rank(v) = (1-d)/N + d * (sum_a rank(a) * w(a,v)/out(a) + sum_sinks rank(s)/N).
-    Power iteration on DataFrames with one extra, virtual node: every sink
-    passes its whole rank to it and it passes d/N of its rank to every
-    node on the next step.  A step is then one join of ranks to edges and
-    one sum by target -- no global scalar and no driver round trip -- and
-    it has the PageRank vector as its fixed point.  Edges are partitioned
-    by source once and kept; every ``check_every`` steps the ranks are
-    checkpointed to the shared folder (cutting the lineage) and compared
-    with the previous checkpoint, and the loop stops once the largest
-    relative change is below ``tol``.
+    What sinks give back is the same for every node, so it only scales the
+    solution: the steps leave it out and the ranks are scaled to sum to one
+    at the end.  A step is one join of ranks to edges and one sum by
+    target.  Edges are partitioned by source once and kept; every
+    ``check_every`` steps the ranks are checkpointed to the shared folder
+    (cutting the lineage) and compared with the previous checkpoint, and the
+    loop stops once the largest relative change is below ``tol``.
     """
     spark = counts.sparkSession
     # Read several times below: computed once and kept in the shared folder.
@@ -232,54 +237,30 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     cores = spark.sparkContext.defaultParallelism
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(cap, max(cores, -(-edges.count() // 250_000))))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct()).persist()
     with shuffle_partitions(spark, parts):
+        out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+        nodes = edges.select("src").union(edges.select("dst")).distinct().checkpoint()
         n = nodes.count()
         if n == 0:
-            nodes.unpersist()
             return spark.createDataFrame([], "member string, rank double")
-        real, virtual = F.lit(False), F.lit(True)
-        hub = F.lit("")
-        sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti")
-        graph = (edges.join(out_w, "src")
-                 .select("src", real.alias("src_v"), "dst", real.alias("dst_v"),
-                         (F.col("w") / F.col("out_w") * damping).alias("p"))
-                 .unionByName(sinks.select(F.col("node").alias("src"), real.alias("src_v"), hub.alias("dst"),
-                                           virtual.alias("dst_v"), F.lit(1.0).alias("p")))
-                 .unionByName(nodes.select(hub.alias("src"), virtual.alias("src_v"), F.col("node").alias("dst"),
-                                           real.alias("dst_v"), F.lit(damping / n).alias("p")))
-                 .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"), hub.alias("dst"),
-                                                    virtual.alias("dst_v"), F.lit(0.0).alias("p")))
-                 .repartition(parts, "src", "src_v").persist())
-        teleport = (1.0 - damping) / n
-        rank = (nodes.select(F.col("node").alias("src"), real.alias("src_v"), F.lit(1.0 / n).alias("rank"))
-                .unionByName(spark.range(1).select(hub.alias("src"), virtual.alias("src_v"),
-                                                    F.lit(0.0).alias("rank")))
-                .checkpoint())
+        # An edge without weight from each node to itself keeps nodes that nothing leads to.
+        graph = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w") * damping).alias("p"))
+                 .union(nodes.select("src", "src", F.lit(0.0)))
+                 .repartition(parts, "src").persist())
+        rank = checked = nodes.select("src", F.lit(1.0 / n).alias("rank"))
         for step in range(1, max_iter + 1):
-            summed = (graph.join(rank, ["src", "src_v"])
-                      .groupBy("dst", "dst_v").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-            stepped = summed.select(F.col("dst").alias("src"), F.col("dst_v").alias("src_v"),
-                                    (F.col("c") + F.when(F.col("dst_v"), 0.0).otherwise(teleport)).alias("rank"))
+            rank = (graph.join(rank, "src").groupBy(F.col("dst").alias("src"))
+                    .agg((F.sum(F.col("rank") * F.col("p")) + (1.0 - damping) / n).alias("rank")))
             if step % check_every:
-                rank = stepped
                 continue
-            previous = rank if step == check_every else checkpointed
-            checkpointed = stepped.persist()
-            checkpointed = checkpointed.checkpoint()
-            change = (checkpointed.where(~F.col("src_v")).alias("a").join(previous.alias("b"), ["src", "src_v"])
+            rank = rank.checkpoint()
+            change = (rank.alias("a").join(checked.alias("b"), "src")
                       .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank"))).first()[0])
-            rank = checkpointed
-            if change is None or change < tol:
+            checked = rank
+            if change < tol:
                 break
         else:
             raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     graph.unpersist()
-    nodes.unpersist()
-    # The fixed point sums to one; scale the last iterate onto that simplex.
-    real_ranks = rank.where(~F.col("src_v"))
-    total = F.broadcast(real_ranks.agg(F.sum("rank").alias("total")).withColumn("_k", F.lit(0)))
-    return (real_ranks.withColumn("_k", F.lit(0)).join(total, "_k")
-            .select(F.col("src").alias("member"), (F.col("rank") / F.col("total")).alias("rank")))
+    total = rank.select(F.sum("rank")).scalar()
+    return rank.select(F.col("src").alias("member"), (F.col("rank") / total).alias("rank"))

@@ -82,17 +82,23 @@ def derive_transitions(views: DataFrame, chunk_hours: int = 24) -> DataFrame:
 
 
 def session_summary(views: DataFrame) -> DataFrame:
-    """One row per logged visit: views, distinct members, first/last view, length."""
+    """One row per logged visit: views, distinct members, first/last view, length.
+
+    Views are first counted per visit and member, so a visit with a huge
+    number of views reaches its task as one row per member.
+    """
     kept = distinct_views(views.where(F.col("user_id").isNotNull()
                                       & F.col("session_id").isNotNull()
                                       & F.col("member_name").isNotNull()),
-                          ["view_id", "view_time", "user_id", "session_id", "member_name"],
-                          ["user_id", "session_id"])
-    return (kept.groupBy("user_id", "session_id")
-            .agg(F.count(F.lit(1)).alias("views"),
-                 F.count_distinct("member_name").alias("members"),
-                 F.min("view_time").alias("first_view"),
-                 F.max("view_time").alias("last_view"))
+                          ["view_id", "view_time", "user_id", "session_id", "member_name"])
+    per_member = (kept.groupBy("user_id", "session_id", "member_name")
+                  .agg(F.count(F.lit(1)).alias("views"), F.min("view_time").alias("first_view"),
+                       F.max("view_time").alias("last_view")))
+    return (per_member.groupBy("user_id", "session_id")
+            .agg(F.sum("views").alias("views"),
+                 F.count(F.lit(1)).alias("members"),
+                 F.min("first_view").alias("first_view"),
+                 F.max("last_view").alias("last_view"))
             .withColumn("duration_s", whole_seconds_between("first_view", "last_view")))
 
 

@@ -231,4 +231,4 @@ def merge_transition_counts_existing(spark: SparkSession, tables_dir: str) -> Da
 def member_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of members over the transition graph (damping 0.85)."""
     ensure_checkpoint_dir(spark)
-    return nav.pagerank(_counts(spark, tables_dir))
+    return nav.pagerank(_counts(spark, tables_dir), tol=1e-6)

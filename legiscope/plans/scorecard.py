@@ -56,9 +56,10 @@ def member_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = view_ops.distinct_views(read_table(spark, tables_dir, "page_views")
                                     .where(F.col("member_name").isNotNull()),
                                     ["view_id", "user_id", "member_name"])
-    # Fold before counting, so a visitor of both spellings counts once.
-    traffic = (nav.fold_labels(views, ("member_name",)).groupBy(F.col("member_name").alias("label"))
-               .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors")))
+    # One row per spelling and visitor is folded; a visitor of both spellings counts once.
+    visits = views.groupBy("member_name", "user_id").agg(F.count(F.lit(1)).alias("views"))
+    traffic = (nav.fold_labels(visits, ("member_name",)).groupBy(F.col("member_name").alias("label"))
+               .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("visitors")))
     activity = bill_ops.member_bill_activity(pipeline.sponsored()).drop("pass_rate")
     out = labelled.join(traffic, "label", "left").join(activity, "politician_no", "left")
     return out.select(

@@ -192,3 +192,9 @@ def test_pagerank_on_log_graph_matches_numpy(spark, sf001):
     assert set(got) == set(nodes)
     for name in nodes:
         assert got[name] == pytest.approx(r[index[name]], rel=1e-4)
+
+
+def test_repeated_bad_lines_keep_their_number(spark):
+    combined = spark.createDataFrame([("bad_time", "f", "x", 10), ("bad_pair", "f", "y", 1), (None, "a", "b", 5)],
+                                     "reject_reason string, k1 string, k2 string, n long")
+    assert sorted(r.line for r in nav.rejects_of(combined, chunk=3).collect()) == ["x"] * 10 + ["y"]

@@ -153,3 +153,12 @@ def test_evaluate_rule_predictions(spark, sf001):
     local = preds.collect()
     assert sum(r.n for r in rows) == len(local)
     assert all(r.accuracy == pytest.approx(_accuracy(local)) for r in rows)
+
+
+def test_similar_members_are_the_same_in_many_blocks(spark):
+    from legiscope.operators import text
+    rows = [(m, f"b{m}", f"w{(m * 7 + i * i) % 23}", 1 + (m * i) % 4) for m in range(1, 41) for i in range(6)]
+    counts = spark.createDataFrame(rows + [(99, "b99", "alone", 3)], "politician_no long, bill_no string, word string, tf long")
+    whole, split = (text.word_similarity(counts, 5, block).orderBy("politician_no", "rnk").collect() for block in (1024, 9))
+    assert whole == split and len(whole) == 200
+    assert text.word_similarity(counts.limit(0)).count() == 0
