@@ -10,10 +10,10 @@ import inspect
 
 def jobs() -> dict:
     """Every job that needs only a session and a folder of landed tables."""
-    from legiscope.plans import (analysis, bills, connectors, members, navigation, pledges, profiles, rebuild,
-                                 scorecard, streams, text, views, visitors)
+    from legiscope.plans import (analysis, archive, bills, connectors, members, navigation, pledges, profiles, rebuild,
+                                 reports, scorecard, spellings, streams, text, views, visitors)
     modules = (navigation, views, streams, bills, members, text, pledges, scorecard, visitors,
-               rebuild, connectors, analysis, profiles)
+               rebuild, connectors, analysis, profiles, archive, reports, spellings)
     found = {}
     for module in modules:
         for name, fn in vars(module).items():

@@ -86,8 +86,8 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in list_versions(spark, root) if is_complete(spark, version_path(root, v))]
 
 
-def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new snapshot version and return its path.
+def write_snapshot(df: DataFrame, root: str, version: str | None = None, stored_by: str | None = None) -> str:
+    """Write ``df`` as a new snapshot version, with a folder per ``stored_by`` value, and return its path.
 
     Rewriting a version that exists but never completed is allowed (a crashed
     attempt); a complete version is never overwritten.
@@ -97,7 +97,7 @@ def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
     path = version_path(root, name)
     if is_complete(spark, path):
         raise FileExistsError(f"snapshot {path} is complete and is never rewritten")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=stored_by)
     return path
 
 

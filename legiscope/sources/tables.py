@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "member_info", "member_detail", "bill_docs", "bill_pages", "sponsor_hits",
     "access_log", "page_views", "term_lines", "pledge_sample", "stored_counts",
+    "member_searches",
 )
 
 

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("member_info", "member_detail", "bill_docs", "bill_pages", "sponsor_hits",
-          "access_log", "page_views", "term_lines", "pledge_sample", "stored_counts")
+          "access_log", "page_views", "term_lines", "pledge_sample", "stored_counts",
+          "member_searches")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
