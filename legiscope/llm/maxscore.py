@@ -19,7 +19,7 @@ from legiscope.llm.vector_blocks import best_matches, usable
 
 # Whole numbers up to here are exact in double precision, where products are fastest.
 EXACT = 2.0 ** 52
-# Probed at a time before the competition is looked at again.
+# Terms probed before the competition is looked at again, and read for a first k-th best score.
 PROBED = 8
 
 
@@ -36,6 +36,8 @@ def top_of_shard(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, que
         order = np.argsort(-bounds, kind="stable")
         # What the terms from each place on can add at most.
         beyond = np.append(np.cumsum((bounds + base)[order][::-1])[::-1], 0)
+        # What a vector can reach that adds the least in all terms before each place.
+        reach = np.append(0, np.cumsum(base[order])) + beyond
         own = np.searchsorted(ids, query_id)
         mine = own < len(ids) and ids[own] == query_id
         # The vectors best in the strongest terms give a first k-th best score.
@@ -52,7 +54,11 @@ def top_of_shard(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, que
         seen = np.sort(query @ postings[:, some])[::-1]
         kth = seen[k - 1] if len(seen) >= k else None
         alive = np.flatnonzero(partial > np.iinfo(np.int64).min // 4)
-        score, at = partial[alive], first
+        # Only terms before this place can lift a vector to the k-th best score.
+        essential = len(order) if kth is None else min(int(np.count_nonzero(reach >= kth)), len(order))
+        score, at = partial[alive], max(first, essential)
+        if essential > first:
+            score = score + (query[order[first:essential]] @ postings[order[first:essential]])[alive]
         while at < len(order):
             if kth is not None:
                 keep = score + beyond[at] >= kth
