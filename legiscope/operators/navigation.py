@@ -8,6 +8,8 @@ member's related members.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,6 +168,66 @@ def top_next_for(counts: DataFrame, member: str | DataFrame, k: int = 5) -> Data
     return top_next(chosen, k)
 
 
+def best_of_sets(sets: pd.DataFrame, counts: pd.DataFrame, k: int, cells: int = 1_000_000) -> pd.DataFrame:
+    """For each set of members, the ``k`` others with the most moves from it, ties by name.
+
+    Scores are tables of sets by next members, with about ``cells`` entries at a time.
+    """
+    src, sources = pd.factorize(counts["src"].to_numpy(object))
+    dst, names = pd.factorize(counts["dst"].to_numpy(object), sort=True)
+    order = np.argsort(src, kind="stable")
+    dst, cnt, width = dst[order], counts["cnt"].to_numpy()[order], len(names)
+    starts = np.searchsorted(src[order], np.arange(len(sources) + 1))
+    seen = sets["seen"].reset_index(drop=True).explode()
+    owner, members = seen.index.to_numpy(), seen.to_numpy()
+    code, own = pd.Index(sources).get_indexer(members), pd.Index(names).get_indexer(members)
+    moves = np.where(code < 0, 0, starts[code + 1] - starts[code])
+    bounds = np.searchsorted(owner, np.arange(len(sets) + 1))
+    before = np.concatenate(([0], np.cumsum(moves)))
+    ids, found, first = sets["set_id"].to_numpy(object), [], 0
+    while first < len(sets) and width:
+        last = int(np.searchsorted(before[bounds], before[bounds[first]] + cells, "right")) - 1
+        last = max(first + 1, min(last, first + cells // width))
+        part = slice(bounds[first], bounds[last])
+        row, n = owner[part] - first, moves[part]
+        at = np.arange(n.sum()) + np.repeat(starts[code[part]] - (before[part] - before[bounds[first]]), n)
+        scores = np.bincount(np.repeat(row, n) * width + dst[at], cnt[at], (last - first) * width)
+        scores = scores.astype(np.int64).reshape(-1, width)
+        known = own[part] >= 0
+        scores[row[known], own[part][known]] = 0
+        # One number that orders by score, then by name.
+        ranks = scores * width + np.arange(width)[::-1]
+        best = np.argpartition(ranks, max(0, width - k), axis=1)[:, -k:]
+        kept = np.take_along_axis(scores, best, axis=1)
+        i, j = np.nonzero(kept)
+        found.append((ids[first + i], names[best[i, j]], kept[i, j]))
+        first = last
+    columns = ["set_id", "member_name", "score"]
+    return pd.DataFrame({c: np.concatenate(v) for c, v in zip(columns, zip(*found))}, columns=columns)
+
+
+def best_next_of_sets(sets: DataFrame, counts: DataFrame, k: int = 5, sets_at_once: int = 65_536,
+                      counts_at_once: int = 524_288) -> DataFrame:
+    """``(set_id, member_name, score, rnk)``: the ``k`` members most often opened next from a set of members.
+
+    ``sets`` has ``set_id`` and ``seen``, an array of members, who are not
+    suggested themselves.  A member scores the sum of its ``counts`` over the
+    set.  A task meets one part of the sets with the counts of some next
+    members and returns ``k`` candidates a set: the pairs of sets and next
+    members, far more than either, never leave it.
+    """
+    parts = max(1, -(-sets.count() // sets_at_once))
+    slices = max(1, -(-counts.count() // counts_at_once))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    left = sets.select("set_id", "seen", dealt("set_id", parts).alias("part"), every(slices).alias("slice"))
+    right = counts.select("src", "dst", "cnt", every(parts).alias("part"), dealt("dst", slices).alias("slice"))
+    near = left.groupBy("part", "slice").cogroup(right.groupBy("part", "slice")).applyInPandas(
+        lambda a, b: best_of_sets(a, b, k), "set_id string, member_name string, score bigint")
+    order = Window.partitionBy("set_id").orderBy(F.desc("score"), "member_name")
+    return near.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
+
+
 def busiest_source(transitions: DataFrame) -> DataFrame:
     """One row: the source member with the most transitions (ties by label)."""
     return (transitions.groupBy("src").agg(F.count(F.lit(1)).alias("n"))

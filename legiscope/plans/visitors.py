@@ -11,7 +11,7 @@ from legiscope.operators import navigation as nav
 from legiscope.operators import views as ops
 from legiscope.plans.bills import BILLS_SQL, BillPipeline
 from legiscope.plans.views import DERIVE_TRANSITIONS_SQL
-from legiscope.session import configure
+from legiscope.session import configure, ensure_checkpoint_dir
 from legiscope.sources.tables import read_table
 
 # DuckDB SQL stating the expected result (used by the tests).
@@ -69,17 +69,16 @@ def recommend_for_visitors(spark: SparkSession, tables_dir: str, k: int = 5) ->
     suggestions, so these are worked out once per set of members.
     """
     views = _views(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
     visits = views.where("user_id IS NOT NULL AND session_id IS NOT NULL AND member_name IS NOT NULL").groupBy(
         "user_id", "session_id").agg(F.sort_array(F.collect_set("member_name")).alias("seen"),
                                      F.max(F.struct("view_time", "view_id")).alias("last"))
-    latest = visits.groupBy("user_id").agg(F.max_by("seen", "last").alias("seen"))
-    counts = nav.transition_counts(ops.derive_transitions(views))
-    sets = latest.select("seen").distinct().select("seen", F.explode("seen").alias("src"))
-    scored = (sets.join(counts, "src").groupBy("seen", F.col("dst").alias("member_name"))
-              .agg(F.sum("cnt").alias("score")).where(~F.array_contains("seen", F.col("member_name"))))
-    order = Window.partitionBy("seen").orderBy(F.desc("score"), "member_name")
-    best = scored.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
-    return latest.join(best, "seen").select("user_id", "member_name", "score", "rnk")
+    # Both are counted before they are used: materialised once in the shared folder.
+    latest = visits.groupBy("user_id").agg(F.max_by("seen", "last").alias("seen")).checkpoint()
+    counts = nav.transition_counts(ops.derive_transitions(views)).checkpoint()
+    sets = latest.groupBy("seen").agg(F.min("user_id").alias("set_id"))
+    best = nav.best_next_of_sets(sets, counts, k)
+    return latest.join(sets, "seen").join(best, "set_id").select("user_id", "member_name", "score", "rnk")
 
 
 def backtest_related_members(spark: SparkSession, tables_dir: str, cutoff: str = "2020-03-01 00:00:00",

@@ -16,6 +16,26 @@ def test_results_equal_their_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), duck(sf001, sql)) > 0
 
 
+def test_suggestions_are_the_same_in_many_parts(spark):
+    from legiscope.operators import navigation as nav
+    sets = spark.createDataFrame([(f"u{i}", sorted({f"m{i % 9}", f"m{i * 5 % 11}", "unknown"})) for i in range(40)],
+                                 "set_id string, seen array<string>")
+    moves = [(f"m{a}", f"m{b}", 1 + (a * b) % 5) for a in range(12) for b in range(a % 3, 15, 2)]
+    counts = spark.createDataFrame(moves, "src string, dst string, cnt long")
+    expected = set()
+    for row in sets.collect():
+        scores = {}
+        for src, dst, n in moves:
+            if src in row.seen and dst not in row.seen:
+                scores[dst] = scores.get(dst, 0) + n
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:5]
+        expected |= {(row.set_id, name, score, place) for place, (name, score) in enumerate(best, 1)}
+    for sizes in ((65_536, 524_288), (7, 20)):
+        assert {tuple(r) for r in nav.best_next_of_sets(sets, counts, 5, *sizes).collect()} == expected
+    local = nav.best_of_sets(sets.toPandas(), counts.toPandas(), 5, cells=30)
+    assert set(local.itertuples(index=False, name=None)) == {e[:3] for e in expected}
+
+
 class MadeUpFeed:
     """Answers every request with a made-up page of a feed of 250 items."""
 
