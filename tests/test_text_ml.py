@@ -161,4 +161,6 @@ def test_similar_members_are_the_same_in_many_blocks(spark):
     counts = spark.createDataFrame(rows + [(99, "b99", "alone", 3)], "politician_no long, bill_no string, word string, tf long")
     whole, split = (text.word_similarity(counts, 5, block).orderBy("politician_no", "rnk").collect() for block in (1024, 9))
     assert whole == split and len(whole) == 200
+    by_rows = text.word_similarity(counts, 5, block_rows=50).orderBy("politician_no", "rnk").collect()
+    assert whole == by_rows
     assert text.word_similarity(counts.limit(0)).count() == 0
