@@ -50,3 +50,9 @@ def test_view_windows_split_visitors_by_day(spark, sf001):
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
     assert "arrived_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_distinctive_terms_split_texts_into_words_once(spark, sf001):
+    # Totals per member and word are read in four places; texts and words are not read again there.
+    plan = text.member_distinctive_terms(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "parquet" not in plan

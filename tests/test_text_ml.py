@@ -9,6 +9,7 @@ import regex
 
 from legiscope.operators import ml
 from legiscope.operators import terms
+from legiscope.operators import text as ops
 from legiscope.plans import pledges as pledge_jobs
 from legiscope.plans import text as jobs
 from tests.oracle import assert_same, duck
@@ -84,6 +85,17 @@ def test_distinctive_terms_brute_force(spark, sf001, documents):
         assert got[key][1] == rnk and got[key][0] == pytest.approx(score, rel=1e-9, abs=1e-15)
 
 
+def test_distinctive_terms_without_member_or_word(spark):
+    counts = spark.createDataFrame(
+        [(1, "b1", "가", 2), (1, "b2", "나", 1), (1, "b2", None, 1), (2, "b3", "가", 1), (None, "b4", "나", 3)],
+        "politician_no long, bill_no string, word string, tf long")
+    got = {(r.politician_no, r.word, r.rnk): r.score for r in ops.distinctive_terms(counts).collect()}
+    # Words of no known member count towards how common a word is, and those members as one more.
+    idf = math.log(3 / 2)
+    assert got == pytest.approx({(1, "가", 1): idf * 2 / 4, (1, "나", 2): idf / 4, (2, "가", 1): idf})
+    assert ops.distinctive_terms(counts.limit(0)).collect() == []
+
+
 def test_word_similarity_brute_force(spark, sf001, documents):
     totals = _member_totals(documents)
     norms = {m: math.sqrt(sum(c * c for c in v.values())) for m, v in totals.items()}
