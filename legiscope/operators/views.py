@@ -39,6 +39,8 @@ def _previous_in_order(rows: DataFrame, keys: list[str], value: str) -> DataFram
             .agg(F.max_by(F.col(value), F.struct("view_time", "view_id")).alias("_last")))
     carried = last.select(*keys, "chunk",
                           F.lag("_last").over(Window.partitionBy(*keys).orderBy("chunk")).alias("_carry"))
+    # Most groups lie in one chunk: nothing is carried into it, so its row is not shuffled to the join.
+    carried = carried.where(F.col("_carry").isNotNull())
     return (inner.join(carried, [*keys, "chunk"], "left")
             .withColumn("prev", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_lag", "_rn", "_carry"))

@@ -56,3 +56,8 @@ def test_distinctive_terms_split_texts_into_words_once(spark, sf001):
     # Totals per member and word are read in four places; texts and words are not read again there.
     plan = text.member_distinctive_terms(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "parquet" not in plan
+
+
+def test_only_visits_that_go_on_the_next_day_carry_a_view_over(spark, sf001):
+    plan = views.derive_transitions(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(_carry" in plan

@@ -57,3 +57,15 @@ def test_recorded_feeds_are_read_whole(spark, sf001):
     pages = connectors.fetch_feed_pages(spark, sf001).collect()
     assert {p.feed for p in pages if p.status == 200} == set(connectors.PAGED_FEEDS)
     assert len({(p.feed, p.request_id, p.page_no) for p in pages}) == len(pages)
+
+
+def test_moves_within_a_day_over_midnight_and_after_days_without_views(spark):
+    from legiscope.operators import views
+    rows = [("1", "2020-01-01 10:00", "u", "s", "a"), ("2", "2020-01-01 11:00", "u", "s", "b"),
+            ("2", "2020-01-01 11:00", "u", "s", "b"), ("3", "2020-01-02 00:00", "u", "s", "c"),
+            ("4", "2020-01-02 01:00", "u", "s", None), ("5", "2020-01-05 09:00", "u", "s", "a"),
+            ("6", "2020-01-05 10:00", "u", "other", "b"), ("7", "2020-01-06 10:00", None, "s", "b"),
+            ("8", None, "v", "s", "a"), ("9", "2020-01-01 10:00", "v", "s", "b")]
+    table = spark.createDataFrame(rows, "view_id string, time string, user_id string, session_id string, member_name string")
+    moves = views.derive_transitions(table.selectExpr("*", "cast(time AS timestamp) AS view_time")).collect()
+    assert sorted((m.view_id, m.src, m.dst) for m in moves) == [("2", "a", "b"), ("3", "b", "c"), ("5", "c", "a"), ("9", "a", "b")]
